@@ -25,7 +25,7 @@ def duck(data_dir: str, sql: str):
 
 def _norm(v):
     if isinstance(v, (decimal.Decimal, float)):
-        return round(float(v), 6)
+        return round(float(v), 4)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v

@@ -213,12 +213,9 @@ class DailyStore:
 
     def completed_runs(self, spark: SparkSession) -> set[dt.date]:
         """Run dates whose whole daily run finished (marker written last)."""
-        if not os.path.exists(self.markers) and "://" not in self.markers:
-            return set()
-        try:
-            marks = spark.read.option("basePath", self.markers).parquet(self.markers)
-        except Exception:
+        if not store.path_exists(spark, self.markers):
             return set()
+        marks = spark.read.option("basePath", self.markers).parquet(self.markers)
         return {r[0] for r in marks.select(F.col(RUN_KEY).cast("date")).distinct().collect()}
 
     def mark_complete(self, spark: SparkSession, run_date: dt.date, counts: dict[str, int]) -> None:
@@ -256,6 +253,27 @@ def run_day(spark: SparkSession, ts: DataFrame, emp: DataFrame, daily: DailyStor
     )
 
 
+def replay(spark: SparkSession, ts: DataFrame, emp: DataFrame, daily: DailyStore, first_run, last_run) -> list[dt.date]:
+    """Run the daily job for every run date in the range, resuming after a stop.
+
+    Run dates whose completion marker exists are skipped; any other run date,
+    including one stopped part way, is run (again) from the start.  Returns
+    the run dates that were run.
+    """
+    from shiftcost.plans.params import check_range
+
+    s, e = check_range(first_run, last_run)
+    done = daily.completed_runs(spark)
+    ran = []
+    r = s
+    while r <= e:
+        if r not in done:
+            run_day(spark, ts, emp, daily, r)
+            ran.append(r)
+        r += dt.timedelta(days=1)
+    return ran
+
+
 def daily_run(spark: SparkSession, data_dir: str, run_date=None, store_dir: str | None = None) -> DataFrame:
     """The whole daily job for run date R (default: the run after the last shift day).
 

@@ -209,11 +209,28 @@ def export_csv(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> None
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
+def local_path(path: str) -> str | None:
+    """The local file-system path of ``path``, or None for a remote one."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        return None
+    return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (local paths directly, others through Spark)."""
+    local = local_path(path)
+    if local is not None:
+        return os.path.exists(local)
     try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).limit(1).count()
         return True
     except Exception:
         return False
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, path)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -25,26 +25,40 @@ def duck(data_dir: str, sql: str):
 
 def _norm(v):
     if isinstance(v, (decimal.Decimal, float)):
-        return round(float(v), 4)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
+def _key(row):
+    return tuple(
+        (0, round(v, 1)) if isinstance(v, float) else (1, "") if v is None else (2, str(v)) for v in row
+    )
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
 def rows_of(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
 def assert_same(df, data_dir: str, sql: str, ordered: bool = False):
-    """Spark rows equal DuckDB rows as multisets (column order as in ``df``)."""
+    """Spark rows equal DuckDB rows as multisets (column order as in ``df``).
+
+    Numbers are compared as floats with a tight tolerance, so a decimal on
+    one side and a double on the other agree.
+    """
     cols, expected = duck(data_dir, sql)
     assert cols == df.columns, (cols, df.columns)
     got = rows_of(df)
     exp = [tuple(_norm(v) for v in r) for r in expected]
-    if ordered:
-        assert got == exp
-        return
-    cg, ce = Counter(got), Counter(exp)
-    missing = list((ce - cg).elements())[:5]
-    extra = list((cg - ce).elements())[:5]
-    assert not missing and not extra, f"missing={missing} extra={extra} ({len(got)} vs {len(exp)})"
+    assert len(got) == len(exp), f"{len(got)} rows vs {len(exp)} expected"
+    if not ordered:
+        got, exp = sorted(got, key=_key), sorted(exp, key=_key)
+    bad = [(g, e) for g, e in zip(got, exp) if not all(_close(a, b) for a, b in zip(g, e))]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"

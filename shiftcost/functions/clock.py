@@ -29,18 +29,17 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def punch_valid(col: str | Column) -> Column:
+    """True when the punch is well-formed ``HH:mm:ss`` text (never null)."""
+    return F.coalesce(_c(col).rlike(VALID_CLOCK_PATTERN), F.lit(False))
+
+
 def punch_missing(col: str | Column) -> Column:
     """True when the punch is null or empty after trimming white space."""
     c = _c(col)
     return c.isNull() | c.rlike(BLANK_PATTERN)
 
 
-def punch_valid(col: str | Column) -> Column:
-    """True when the punch is well-formed ``HH:mm:ss`` text (never null)."""
-    c = _c(col)
-    return F.coalesce(c.rlike(VALID_CLOCK_PATTERN), F.lit(False))
-
-
 def punch_malformed(col: str | Column) -> Column:
     """True when the punch is present but not valid clock text."""
     return ~punch_missing(col) & ~punch_valid(col)

@@ -16,15 +16,36 @@ RAW_COLUMNS = ["timesheet_id", "employee_id", "date", "checkin", "checkout", "re
 
 
 def with_punch_flags(ts: DataFrame) -> DataFrame:
-    """Add ``checkin_secs``, ``checkout_secs``, ``is_complete`` and ``is_rejected``."""
-    return ts.withColumns(
+    """Add ``checkin_secs``, ``checkout_secs``, ``is_complete`` and ``is_rejected``.
+
+    Each punch's text is tested once, in its own projection; the flags are
+    then derived from those columns, so the pattern tests are not repeated.
+    """
+    tested = ts.withColumns(
         {
-            "checkin_secs": clock.seconds_of_day("checkin"),
-            "checkout_secs": clock.seconds_of_day("checkout"),
-            "is_complete": clock.row_complete("checkin", "checkout"),
-            "is_rejected": clock.row_rejected("checkin", "checkout"),
+            "_in_ok": clock.punch_valid("checkin"),
+            "_out_ok": clock.punch_valid("checkout"),
+            "_in_blank": clock.punch_missing("checkin"),
+            "_out_blank": clock.punch_missing("checkout"),
         }
     )
+    return tested.withColumns(
+        {
+            "checkin_secs": F.when(F.col("_in_ok"), _secs("checkin")),
+            "checkout_secs": F.when(F.col("_out_ok"), _secs("checkout")),
+            "is_complete": F.col("_in_ok") & F.col("_out_ok"),
+            "is_rejected": (~F.col("_in_ok") & ~F.col("_in_blank")) | (~F.col("_out_ok") & ~F.col("_out_blank")),
+        }
+    ).drop("_in_ok", "_out_ok", "_in_blank", "_out_blank")
+
+
+def _secs(col: str):
+    c = F.col(col)
+    return (
+        F.substring(c, 1, 2).cast("int") * 3600
+        + F.substring(c, 4, 2).cast("int") * 60
+        + F.substring(c, 7, 2).cast("int")
+    ).cast("int")
 
 
 def accepted(ts: DataFrame) -> DataFrame:

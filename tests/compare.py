@@ -32,9 +32,11 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple(
+    coarse = tuple(
         (0, round(v, 1)) if isinstance(v, float) else (1, "") if v is None else (2, str(v)) for v in row
     )
+    fine = tuple(round(v, 6) if isinstance(v, float) else 0 for v in row)
+    return coarse, fine
 
 
 def _close(a, b) -> bool:

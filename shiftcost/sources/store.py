@@ -73,7 +73,9 @@ def replace_partitions(
 ) -> None:
     """Replace the partitions ``key=day`` for every day in ``days``.
 
-    Days with rows are written in one job with dynamic partition overwrite;
+    Days with rows are written in one job with dynamic partition overwrite
+    (every task writes its own share of each day, so a large day is spread
+    over many tasks);
     each day of ``days`` without rows gets its old partition replaced by an
     empty one, so a rerun never leaves stale rows behind.  ``present_days``
     (the distinct keys of ``df``) may be passed when already known.
@@ -83,14 +85,10 @@ def replace_partitions(
     if present_days is None:
         present_days = [r[0] for r in df.select(key).distinct().collect()]
     present = set(present_days)
+    # No repartition by day: that would send a whole day to one task.  Each
+    # task sorts its rows by day and writes one file per day it holds.
     with _dynamic_overwrite(spark):
-        (
-            df.repartition(key)
-            .sortWithinPartitions(key)
-            .write.mode("overwrite")
-            .partitionBy(key)
-            .parquet(table_dir)
-        )
+        df.sortWithinPartitions(key).write.mode("overwrite").partitionBy(key).parquet(table_dir)
     empty = df.drop(key).limit(0)
     for day in days:
         if day not in present:

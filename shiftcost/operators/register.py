@@ -74,7 +74,7 @@ def employee_key_violations(emp: DataFrame) -> DataFrame:
     version = F.struct(*VALUE_COLUMNS)
     per_key = emp.groupBy("employe_id").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct(F.hash(version), F.to_json(version)).alias("version_count"),
+        F.count_distinct(version).alias("version_count"),
         F.min("line_no").alias("first_line_no"),
     )
     return per_key.where(F.col("employe_id").isNull() | (F.col("line_count") > 1)).select(

@@ -55,7 +55,7 @@ def store_facts(ts: DataFrame, emp: DataFrame, daily: DailyStore, first_run, las
     s, e = check_range(first_run, last_run)
     rows = fact_rows(ts, emp, s, e)
     present = [r[0] for r in rows.select(RUN_KEY).distinct().collect()]
-    store.replace_partitions(rows, daily.facts, RUN_KEY, _days(s, e), present)
+    store.replace_partitions(rows, daily.facts, RUN_KEY, _days(s, e), present, spread_by=["timesheet_id"])
 
 
 def _history(ts: DataFrame, emp: DataFrame, first_run: dt.date, last_run: dt.date, back_days: int) -> DataFrame:

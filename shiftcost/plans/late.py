@@ -95,7 +95,7 @@ def repair(spark: SparkSession, ts: DataFrame, emp: DataFrame, daily: DailyStore
     rows = backfill.fact_rows(ts, emp, late_days[0], late_days[-1]).where(
         F.col(RUN_KEY).isin([lit_date(d) for d in late_days])
     )
-    store.replace_partitions(rows, daily.facts, RUN_KEY, late_days)
+    store.replace_partitions(rows, daily.facts, RUN_KEY, late_days, spread_by=["timesheet_id"])
     history = daily.read_facts(spark)
     first, last = affected[0], affected[-1]
     wanted = F.col(REPORT_KEY).isin([lit_date(d) for d in affected])

@@ -15,7 +15,7 @@ Three write patterns are used:
 * **Published tables**: a full refresh writes a new version next to the old
   one and then adds a commit marker; readers always load the newest committed
   version, so they never see a missing or half-written table.
-* **CSV exports** in the original file style (see :func:`export_csv`).
+* **CSV exports** in the legacy file style (see :func:`export_csv`).
 """
 
 from __future__ import annotations
@@ -70,25 +70,28 @@ def replace_partitions(
     key: str,
     days: Iterable[dt.date],
     present_days: Iterable[dt.date] | None = None,
+    spread_by: list[str] | None = None,
 ) -> None:
     """Replace the partitions ``key=day`` for every day in ``days``.
 
-    Days with rows are written in one job with dynamic partition overwrite
-    (every task writes its own share of each day, so a large day is spread
-    over many tasks);
+    Days with rows are written in one job with dynamic partition overwrite;
     each day of ``days`` without rows gets its old partition replaced by an
     empty one, so a rerun never leaves stale rows behind.  ``present_days``
     (the distinct keys of ``df``) may be passed when already known.
+
+    Rows are range-partitioned by day before the write, so each task writes
+    few files.  For large tables pass ``spread_by`` (for example the row
+    key): the range then continues on those columns, so one large day is
+    spread over several tasks instead of landing in one.
     """
     spark = df.sparkSession
     days = sorted(set(days))
     if present_days is None:
         present_days = [r[0] for r in df.select(key).distinct().collect()]
     present = set(present_days)
-    # No repartition by day: that would send a whole day to one task.  Each
-    # task sorts its rows by day and writes one file per day it holds.
+    laid_out = df.repartitionByRange(key, *(spread_by or [])) if spread_by else df.repartition(key)
     with _dynamic_overwrite(spark):
-        df.sortWithinPartitions(key).write.mode("overwrite").partitionBy(key).parquet(table_dir)
+        laid_out.sortWithinPartitions(key).write.mode("overwrite").partitionBy(key).parquet(table_dir)
     empty = df.drop(key).limit(0)
     for day in days:
         if day not in present:
@@ -166,7 +169,7 @@ def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def csv_fields(df: DataFrame) -> DataFrame:
-    """Format every column as one CSV field in the original export style.
+    """Format every column as one CSV field in the legacy export style.
 
     Integers and decimals stay bare in plain notation, dates and text are
     double-quoted with inner quotes doubled, and null becomes an empty field.

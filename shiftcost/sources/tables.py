@@ -1,6 +1,6 @@
 """Readers for the raw inputs, always with a declared schema.
 
-The register and the punches are read from Parquet by default; the original
+The register and the punches are read from Parquet by default; the legacy
 CSV exports (quoted header, empty field as null, key spelled ``employe_id``)
 are read with the same schemas.  Paths are arguments: nothing here knows
 where data lives.

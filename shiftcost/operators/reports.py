@@ -135,22 +135,32 @@ def branch_range_payroll(history: DataFrame, lo, hi) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _day_totals(rows: DataFrame) -> DataFrame:
-    """Per (branch, date): hours sum, count of non-null hours, row count."""
-    return rows.groupBy("branch_id", "date").agg(
+def _version_days(rows: DataFrame) -> DataFrame:
+    """Per (branch, employee, salary, day): hours sum, non-null hours, rows.
+
+    The one shuffle of the fact rows; every later step starts from it, so
+    Spark computes it once and reuses the exchange.
+    """
+    return rows.groupBy("branch_id", "employee_id", "monthly_salary", "date").agg(
         F.sum("work_hours").alias("_hours"),
         F.count("work_hours").alias("_hours_n"),
         F.count(F.lit(1)).alias("_rows"),
     )
 
 
-def _version_days(rows: DataFrame) -> DataFrame:
-    """Distinct (branch, employee, salary, date) with a non-null salary."""
-    return (
-        rows.where(F.col("monthly_salary").isNotNull())
-        .groupBy("branch_id", "employee_id", "monthly_salary", "date")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .drop("_n")
+def _day_totals(base: DataFrame) -> DataFrame:
+    """Per (branch, day): hours sum, count of non-null hours, row count."""
+    return base.groupBy("branch_id", "date").agg(
+        F.sum("_hours").alias("_hours"),
+        F.sum("_hours_n").alias("_hours_n"),
+        F.sum("_rows").alias("_rows"),
+    )
+
+
+def _salaried(base: DataFrame) -> DataFrame:
+    """Active (branch, employee, salary, day) with a non-null salary."""
+    return base.where(F.col("monthly_salary").isNotNull()).select(
+        "branch_id", "employee_id", "monthly_salary", "date"
     )
 
 
@@ -171,18 +181,18 @@ def mtd_reports(history: DataFrame, first_run, last_run, history_start=None) ->
     if history_start is not None:
         lo = F.greatest(lo, lit_date(history_start))
     rows = _branch_rows(history).where((F.col("date") >= lo) & (F.col("date") <= d_hi))
-    rows = rows.withColumn("_month", F.trunc("date", "month"))
+    base = _version_days(rows)
 
-    days = _day_totals(rows)
+    days = _day_totals(base)
     joiners = (
-        _version_days(rows)
+        _salaried(base)
         .withColumn("_month", F.trunc("date", "month"))
         .groupBy("branch_id", "employee_id", "monthly_salary", "_month")
         .agg(F.min("date").alias("date"))
         .groupBy("branch_id", "date")
         .agg(F.sum("monthly_salary").alias("_new_salary"), F.count(F.lit(1)).alias("_new_n"))
     )
-    spans = rows.groupBy("branch_id", "_month").agg(F.min("date").alias("_first"))
+    spans = base.groupBy("branch_id", F.trunc("date", "month").alias("_month")).agg(F.min("date").alias("_first"))
     calendar = spans.select(
         "branch_id",
         "_month",
@@ -227,9 +237,10 @@ def l30d_reports(history: DataFrame, first_run, last_run, history_start=None) ->
         lo = F.greatest(lo, lit_date(history_start))
     rows = _branch_rows(history).where((F.col("date") >= lo) & (F.col("date") <= d_hi))
 
-    days = _day_totals(rows)
+    base = _version_days(rows)
+    days = _day_totals(base)
     key = Window.partitionBy("branch_id", "employee_id", "monthly_salary").orderBy("date")
-    stints = _version_days(rows).withColumn(
+    stints = _salaried(base).withColumn(
         "_until",
         F.least(F.date_add("date", L30D_DAYS), F.coalesce(F.lead("date").over(key), F.date_add("date", L30D_DAYS))),
     )
@@ -240,7 +251,7 @@ def l30d_reports(history: DataFrame, first_run, last_run, history_start=None) ->
         stints.groupBy("branch_id", F.col("_until").alias("date"))
         .agg(F.sum("monthly_salary").alias("_drop"), F.count(F.lit(1)).alias("_drop_n"))
     )
-    spans = rows.groupBy("branch_id").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    spans = base.groupBy("branch_id").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
     calendar = spans.select(
         "branch_id",
         F.explode(

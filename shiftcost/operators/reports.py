@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from shiftcost import schemas
 from shiftcost.functions.dates import lit_date, month_of, year_month, year_of
 from shiftcost.functions.rounding import HOURS_TYPE, salary_per_hour
+from shiftcost.sources import store
 
 L30D_DAYS = 30
 
@@ -138,14 +139,18 @@ def branch_range_payroll(history: DataFrame, lo, hi) -> DataFrame:
 def _version_days(rows: DataFrame) -> DataFrame:
     """Per (branch, employee, salary, day): hours sum, non-null hours, rows.
 
-    The one shuffle of the fact rows; every later step starts from it, so
-    Spark computes it once and reuses the exchange.
+    The one shuffle of the fact rows.  Three later steps read it (day
+    totals, employee activity, calendar spans), and each would otherwise
+    re-derive the facts from the raw punches, so it is checkpointed once to
+    the session's checkpoint folder; that also cuts the lineage.
     """
-    return rows.groupBy("branch_id", "employee_id", "monthly_salary", "date").agg(
+    store.store_root(rows.sparkSession)
+    base = rows.groupBy("branch_id", "employee_id", "monthly_salary", "date").agg(
         F.sum("work_hours").alias("_hours"),
         F.count("work_hours").alias("_hours_n"),
         F.count(F.lit(1)).alias("_rows"),
     )
+    return base.checkpoint(eager=True)
 
 
 def _day_totals(base: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shiftcost import schemas
 from shiftcost.functions.dates import lit_date
-from shiftcost.operators import facts, reports
+from shiftcost.operators import facts, reports, validation
 from shiftcost.operators import requests as request_ops
 from shiftcost.operators.requests import validate_requests
 from shiftcost.plans.daily import REPORT_KEY, RUN_KEY, DailyStore
@@ -54,7 +54,11 @@ def store_facts(ts: DataFrame, emp: DataFrame, daily: DailyStore, first_run, las
     """Replace the stored fact partitions of every run date in the range."""
     s, e = check_range(first_run, last_run)
     rows = fact_rows(ts, emp, s, e)
-    present = [r[0] for r in rows.select(RUN_KEY).distinct().collect()]
+    # Run dates with facts: days with an accepted dated row, from a cheap
+    # scan of the punches rather than a second run of the fact plan.
+    lo, hi = s - dt.timedelta(days=1), e - dt.timedelta(days=1)
+    dated = validation.accepted(ts.where((F.col("date") >= lit_date(lo)) & (F.col("date") <= lit_date(hi))))
+    present = [r[0] + dt.timedelta(days=1) for r in dated.select("date").distinct().collect()]
     store.replace_partitions(rows, daily.facts, RUN_KEY, _days(s, e), present, spread_by=["timesheet_id"])
 
 
@@ -98,8 +102,7 @@ def l30d_range(ts: DataFrame, emp: DataFrame, first_run: dt.date, last_run: dt.d
 
 
 def _store_reports(rep: DataFrame, table_dir: str, s: dt.date, e: dt.date) -> None:
-    present = [r[0] for r in rep.select(REPORT_KEY).distinct().collect()]
-    store.replace_partitions(rep, table_dir, REPORT_KEY, _days(s, e), present)
+    store.replace_partitions(rep, table_dir, REPORT_KEY, _days(s, e))
 
 
 def backfill_mtd(spark: SparkSession, data_dir: str, first_run=None, last_run=None, store_dir: str | None = None) -> DataFrame:

@@ -77,7 +77,8 @@ def replace_partitions(
     Days with rows are written in one job with dynamic partition overwrite;
     each day of ``days`` without rows gets its old partition replaced by an
     empty one, so a rerun never leaves stale rows behind.  ``present_days``
-    (the distinct keys of ``df``) may be passed when already known.
+    (the distinct keys of ``df``) may be passed when already known;
+    otherwise ``df`` is checkpointed first and they are read from it.
 
     Rows are range-partitioned by day before the write, so each task writes
     few files.  For large tables pass ``spread_by`` (for example the row
@@ -87,6 +88,10 @@ def replace_partitions(
     spark = df.sparkSession
     days = sorted(set(days))
     if present_days is None:
+        # Materialise once, so finding the days with rows does not compute
+        # the whole plan a second time before the write.
+        store_root(spark)
+        df = df.checkpoint(eager=True)
         present_days = [r[0] for r in df.select(key).distinct().collect()]
     present = set(present_days)
     laid_out = df.repartitionByRange(key, *(spread_by or [])) if spread_by else df.repartition(key)

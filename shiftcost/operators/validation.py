@@ -15,28 +15,32 @@ from shiftcost.functions.rounding import seconds_to_hours
 RAW_COLUMNS = ["timesheet_id", "employee_id", "date", "checkin", "checkout", "received_at"]
 
 
+def punch_state(col: str) -> F.Column:
+    """``v`` valid, ``m`` missing, ``x`` malformed; the blank test runs only on invalid text."""
+    c = F.col(col)
+    return (
+        F.when(c.isNull(), F.lit("m"))
+        .when(clock.punch_valid(c), F.lit("v"))
+        .when(clock.punch_missing(c), F.lit("m"))
+        .otherwise(F.lit("x"))
+    )
+
+
 def with_punch_flags(ts: DataFrame) -> DataFrame:
     """Add ``checkin_secs``, ``checkout_secs``, ``is_complete`` and ``is_rejected``.
 
-    Each punch's text is tested once, in its own projection; the flags are
-    then derived from those columns, so the pattern tests are not repeated.
+    Each punch is classified once, in its own projection; the flags are then
+    derived from that state, so the pattern tests are not repeated.
     """
-    tested = ts.withColumns(
-        {
-            "_in_ok": clock.punch_valid("checkin"),
-            "_out_ok": clock.punch_valid("checkout"),
-            "_in_blank": clock.punch_missing("checkin"),
-            "_out_blank": clock.punch_missing("checkout"),
-        }
-    )
+    tested = ts.withColumns({"_in": punch_state("checkin"), "_out": punch_state("checkout")})
     return tested.withColumns(
         {
-            "checkin_secs": F.when(F.col("_in_ok"), _secs("checkin")),
-            "checkout_secs": F.when(F.col("_out_ok"), _secs("checkout")),
-            "is_complete": F.col("_in_ok") & F.col("_out_ok"),
-            "is_rejected": (~F.col("_in_ok") & ~F.col("_in_blank")) | (~F.col("_out_ok") & ~F.col("_out_blank")),
+            "checkin_secs": F.when(F.col("_in") == "v", _secs("checkin")),
+            "checkout_secs": F.when(F.col("_out") == "v", _secs("checkout")),
+            "is_complete": (F.col("_in") == "v") & (F.col("_out") == "v"),
+            "is_rejected": (F.col("_in") == "x") | (F.col("_out") == "x"),
         }
-    ).drop("_in_ok", "_out_ok", "_in_blank", "_out_blank")
+    ).drop("_in", "_out")
 
 
 def _secs(col: str):

@@ -4,7 +4,7 @@ Adaptive execution does the runtime work the jobs rely on: it broadcasts the
 register side of a join only when its measured size is small, splits the
 partition of a hot employee key in sort-merge joins, and coalesces small
 shuffle partitions.  ANSI mode stays on, so every division that may see a
-zero uses ``try_divide``.
+zero uses ``try_divide``.  Streaming state is kept in RocksDB.
 """
 
 from __future__ import annotations
@@ -21,6 +21,11 @@ DEFAULTS = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (deduplication keys, per-day aggregates) in RocksDB, so
+    # it spills to local disk instead of living on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

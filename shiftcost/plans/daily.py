@@ -244,9 +244,9 @@ def run_day(spark: SparkSession, ts: DataFrame, emp: DataFrame, daily: DailyStor
         L30D_TABLE: daily.read_l30d(spark).where(F.col(REPORT_KEY) == lit_date(r)),
     }
     if export:
-        for table, df in stored.items():
-            store.export_csv(df, daily.export_path(table, r))
-    counts = {table: df.count() for table, df in stored.items()}
+        counts = {table: store.export_csv(df, daily.export_path(table, r)) for table, df in stored.items()}
+    else:
+        counts = {table: df.count() for table, df in stored.items()}
     daily.mark_complete(spark, r, counts)
     return spark.createDataFrame(
         [(t, r, n) for t, n in counts.items()], "table_name string, run_date date, rows_written bigint"

@@ -192,13 +192,14 @@ def csv_fields(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def export_csv(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> None:
+def export_csv(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> int:
     """Write ``df`` as a CSV export folder, replacing any earlier export.
 
     One file per ``rows_per_file`` rows (one file for an ordinary day), each
     with its header line; an empty input still gets a header-only file.  Text
     is pre-quoted by :func:`csv_fields` and the writer's own quoting is off,
-    which reproduces the non-numeric quoting style exactly.
+    which reproduces the non-numeric quoting style exactly.  Returns the
+    number of rows written.
     """
     n = df.count()
     files = max(1, math.ceil(n / rows_per_file))
@@ -213,6 +214,7 @@ def export_csv(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> None
         .option("emptyValue", "")
         .csv(path)
     )
+    return n
 
 
 def local_path(path: str) -> str | None:

@@ -208,7 +208,9 @@ class DayCloser:
         self.late = os.path.join(out_dir, "late_rows")
         self.marks = os.path.join(out_dir, "arrival_clock")
 
-    _MARK = T.StructType([T.StructField("max_received", T.TimestampNTZType())])
+    _MARK = T.StructType(
+        [T.StructField("max_received", T.TimestampNTZType()), T.StructField("min_date", T.DateType())]
+    )
     _BUFFER = T.StructType(
         [
             T.StructField("timesheet_id", T.LongType()),
@@ -231,7 +233,11 @@ class DayCloser:
         late = acc.where(F.col("received_at") >= closes)
         sinks.write_batch(on_time, self.buffer, batch_id, ["date"])
         sinks.write_batch(late, self.late, batch_id, ["date"])
-        sinks.write_batch(batch.agg(F.max("received_at").alias("max_received")), self.marks, batch_id)
+        clock_row = batch.agg(
+            F.max("received_at").alias("max_received"),
+            F.min("date").alias("min_date"),
+        )
+        sinks.write_batch(clock_row, self.marks, batch_id)
         marks = sinks.read_batches(self.spark, self.marks, self._MARK)
         row = marks.agg(
             F.max(F.when(F.col(sinks.BATCH_KEY) < batch_id, F.col("max_received"))).alias("before"),
@@ -261,9 +267,9 @@ class DayCloser:
         return rows.drop(sinks.BATCH_KEY)
 
     def first_day(self) -> dt.date | None:
-        schema = T.StructType(list(self._BUFFER.fields))
-        rows = sinks.read_batches(self.spark, self.buffer, schema, [T.StructField("date", T.DateType())])
-        return rows.agg(F.min("date")).first()[0]
+        """Smallest shift date seen so far (from the per-batch clock rows)."""
+        marks = sinks.read_batches(self.spark, self.marks, self._MARK)
+        return marks.agg(F.min("min_date")).first()[0]
 
 
 def daily_mean_closed_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = 1) -> DataFrame:

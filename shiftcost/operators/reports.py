@@ -141,16 +141,15 @@ def _version_days(rows: DataFrame) -> DataFrame:
 
     The one shuffle of the fact rows.  Three later steps read it (day
     totals, employee activity, calendar spans), and each would otherwise
-    re-derive the facts from the raw punches, so it is checkpointed once to
-    the session's checkpoint folder; that also cuts the lineage.
+    re-derive the facts from the raw punches, so it is written once below
+    the session's checkpoint folder and read back; that also cuts the lineage.
     """
-    store.store_root(rows.sparkSession)
     base = rows.groupBy("branch_id", "employee_id", "monthly_salary", "date").agg(
         F.sum("work_hours").alias("_hours"),
         F.count("work_hours").alias("_hours_n"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    return base.checkpoint(eager=True)
+    return store.materialize(base, "employee_days")
 
 
 def _day_totals(base: DataFrame) -> DataFrame:

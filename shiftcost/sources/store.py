@@ -55,6 +55,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(store_root(spark), "runs", f"{name}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the store root and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but in one job (a reliable
+    checkpoint computes its plan twice) and in a columnar format that later
+    scans can prune.  Each call writes a fresh folder.
+    """
+    path = os.path.join(new_run_dir(df.sparkSession, "materialized"), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ---------------------------------------------------------------------------
 # Day partitions
 # ---------------------------------------------------------------------------
@@ -78,7 +90,7 @@ def replace_partitions(
     each day of ``days`` without rows gets its old partition replaced by an
     empty one, so a rerun never leaves stale rows behind.  ``present_days``
     (the distinct keys of ``df``) may be passed when already known;
-    otherwise ``df`` is checkpointed first and they are read from it.
+    otherwise ``df`` is materialised first and they are read from it.
 
     Rows are range-partitioned by day before the write, so each task writes
     few files.  For large tables pass ``spread_by`` (for example the row
@@ -90,8 +102,7 @@ def replace_partitions(
     if present_days is None:
         # Materialise once, so finding the days with rows does not compute
         # the whole plan a second time before the write.
-        store_root(spark)
-        df = df.checkpoint(eager=True)
+        df = materialize(df, "partitions")
         present_days = [r[0] for r in df.select(key).distinct().collect()]
     present = set(present_days)
     laid_out = df.repartitionByRange(key, *(spread_by or [])) if spread_by else df.repartition(key)

@@ -122,21 +122,47 @@ def drop_repeats_stream(spark: SparkSession, landing_dir: str, out_dir: str, max
 STREAM_DROP_REPEATS_SQL = "SELECT DISTINCT * FROM timesheets"
 
 
-def current_timesheets_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = 1) -> DataFrame:
+def current_timesheets_stream(
+    spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = 1, compact_every: int = 4
+) -> DataFrame:
     """Keep the latest version of every shift key as records stream in.
 
-    Each batch is reduced to its own current versions and upserted into a
-    batch-keyed version log; the current table is the same associative
-    reduction over the log, so batching and order never change it.
+    Each batch upserts its own current versions into a batch-keyed version
+    log; every ``compact_every`` batches the log up to that batch is merged
+    into the keyed current table, published as a new committed version that
+    records the last batch it covers.  The current table as of now is that
+    published table merged with the newer log batches.  The merge is an
+    associative, idempotent reduction, so batching, order and replays never
+    change it.
     """
     log_dir = os.path.join(out_dir, "current_log")
+    table_dir = os.path.join(out_dir, "timesheets_current")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(versions.current_versions(batch), log_dir, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            merged = read_current(spark, out_dir, upto=batch_id)
+            store.publish(merged.withColumn("covers_batch", F.lit(batch_id).cast("long")), table_dir)
 
     run_foreach(timesheet_stream(spark, landing_dir, max_files), handle, out_dir, "current")
-    log = sinks.read_batches(spark, log_dir, schemas.TIMESHEETS_RAW).drop(sinks.BATCH_KEY)
-    return versions.current_versions(log)
+    return read_current(spark, out_dir)
+
+
+def read_current(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """The current table: the newest compacted version merged with later log batches."""
+    log_dir = os.path.join(out_dir, "current_log")
+    table_dir = os.path.join(out_dir, "timesheets_current")
+    log = sinks.read_batches(spark, log_dir, schemas.TIMESHEETS_RAW)
+    if upto is not None:
+        log = log.where(F.col(sinks.BATCH_KEY) <= upto)
+    base = None
+    if store.path_exists(spark, os.path.join(table_dir, "_commits")):
+        published = store.read_published(spark, table_dir)
+        covered = published.agg(F.max("covers_batch")).first()[0]
+        if covered is not None and (upto is None or covered <= upto):
+            base = published.drop("covers_batch")
+            log = log.where(F.col(sinks.BATCH_KEY) > covered)
+    return versions.merge_current(base, log.drop(sinks.BATCH_KEY))
 
 
 def arrival_monitor_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = 1) -> DataFrame:

@@ -257,9 +257,9 @@ def requested_backfill_mtd(spark: SparkSession, data_dir: str, store_dir: str |
 
     All requests are validated first; rejected ones are stored with their
     status and served nothing.  The reports of the union of requested run
-    dates are computed once by the set-based plan and joined to the spine.
-    The spine has one row per requested day, bounded by the request table,
-    so it is broadcast.
+    dates are computed once by the set-based plan and joined to the spine
+    (one row per requested day); the join strategy is left to the optimizer,
+    which broadcasts the spine when its estimated size is small.
     """
     ts, emp = read_timesheets(spark, data_dir), read_employees(spark, data_dir)
     validated = validate_requests(read_run_requests(spark, data_dir))
@@ -272,7 +272,7 @@ def requested_backfill_mtd(spark: SparkSession, data_dir: str, store_dir: str |
         empty = spark.createDataFrame([], schemas.MTD_REPORT)
         return spine.join(empty, spine.run_date == empty.last_update).select("request_id", *schemas.MTD_COLUMNS)
     rep = mtd_range(ts, emp, bounds[0], bounds[1])
-    served = rep.join(F.broadcast(spine), rep.last_update == spine.run_date)
+    served = rep.join(spine, rep.last_update == spine.run_date)
     return served.select("request_id", *schemas.MTD_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shiftcost import schemas
 
@@ -25,13 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema, fmt: str =
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("mode", "FAILFAST")
-            .csv(path)
-        )
+        return _csv_reader(spark, schema).csv(path)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -56,13 +51,22 @@ def read_employees_csv(spark: SparkSession, path: str) -> DataFrame:
     Older exports have no ``line_no``; it is then taken from file order by the
     caller, so only the five exported columns are required here.
     """
-    five = schemas.EMPLOYEES_RAW.fields[:5]
-    from pyspark.sql import types as T
+    five = T.StructType(schemas.EMPLOYEES_RAW.fields[:5])
+    return _csv_reader(spark, five).csv(path)
 
+
+def _csv_reader(spark: SparkSession, schema):
+    """CSV reader with the declared schema that keeps text exactly as written.
+
+    Surrounding spaces are part of a punch (they make it malformed), so they
+    are never trimmed; an empty field, quoted or not, is null, as in the
+    export convention.
+    """
     return (
-        spark.read.schema(T.StructType(five))
+        spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .csv(path)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )

@@ -103,3 +103,33 @@ def test_current_version_tie_break(spark):
     assert got == {1: "18:00:00", 2: None}
     again = versions.merge_current(older_first, ts)
     assert sorted(again.collect(), key=repr) == sorted(older_first.collect(), key=repr)
+
+
+def test_csv_sources_round_trip(spark, sf0001):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from shiftcost.sources.tables import read_employees, read_employees_csv, read_timesheets
+
+    folder = tempfile.mkdtemp(prefix="shiftcost-csv-src-")
+    ts = read_timesheets(spark, sf0001)
+    emp = read_employees(spark, sf0001)
+    keep_spaces = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    ts.write.options(**keep_spaces).csv(os.path.join(folder, "timesheets.csv"))
+    emp.write.option("header", True).csv(os.path.join(folder, "employees.csv"))
+    back_ts = read_timesheets(spark, folder, fmt="csv")
+    back_emp = read_employees(spark, folder, fmt="csv")
+    assert back_ts.schema == ts.schema
+    # In the export convention an empty field is null, quoted or not.
+    blank_as_null = ts.withColumns(
+        {c: F.when(F.col(c) != "", F.col(c)) for c in ("checkin", "checkout")}
+    )
+    assert sorted(back_ts.collect(), key=repr) == sorted(blank_as_null.collect(), key=repr)
+    assert sorted(back_emp.collect(), key=repr) == sorted(emp.collect(), key=repr)
+    legacy = emp.drop("line_no")
+    legacy.write.option("header", True).csv(os.path.join(folder, "legacy.csv"))
+    five = read_employees_csv(spark, os.path.join(folder, "legacy.csv"))
+    assert five.columns == ["employe_id", "branch_id", "salary", "join_date", "resign_date"]
+    assert five.count() == emp.count()

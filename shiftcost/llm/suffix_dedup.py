@@ -32,6 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +82,14 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return tuple(np.concatenate(column) for column in found)
 
 
+def contents(texts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The content hashes of segments laid end to end, as ``segments`` gives them."""
+    places = _ranges(np.zeros(len(sizes), np.int64), sizes)
+    values = np.cumsum(_VALUES[texts] * powers(_BASE, int(sizes.max(initial=0)))[places])
+    ends = np.cumsum(sizes) - 1
+    return _mixed(np.diff(values[ends], prepend=np.uint64(0)) + (sizes - WINDOW + 1).astype(np.uint64))
+
+
 def smallest_ids(texts: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For every window of the segments (laid end to end), the smallest id of the segments that hold it."""
     n, ends = len(texts) + len(sizes), np.cumsum(sizes + 1)
@@ -142,6 +151,25 @@ def _by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarr
         yield int(bucket[part[0]]), part
 
 
+def _packed(array: np.ndarray) -> bytes:
+    return zstandard.compress(array.tobytes(), 1)
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(zstandard.decompress(x), kind) for x in column.to_pylist()]
+
+
+def _short(hashes: np.ndarray) -> bytes:
+    """The upper five bytes of each hash: a chance match only adds a comparison."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _from_short(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view("<u8")[:, 0]
+
+
 def _texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes, offsets and ids of a slice in a fixed order."""
     data, offsets = flat_bytes(table.column("text").combine_chunks())
@@ -165,27 +193,27 @@ def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         several = np.minimum.reduceat(doc, firsts) != np.maximum.reduceat(doc, firsts) if len(firsts) else firsts > 0
         return _rows(
             ["bucket", "slice", "hashes", "several"],
-            [(b, keys[0].as_py(), unique[k].tobytes(), several[k].tobytes()) for b, k in _by_bucket(unique, buckets)],
+            [(b, keys[0].as_py(), _short(unique[k]), several[k].tobytes()) for b, k in _by_bucket(unique, buckets)],
         )
 
     def shared(table: pa.Table) -> pa.Table:
         """The hashes of a bucket that occur in more than one document, for each slice that holds them."""
-        own = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
+        own = [_from_short(x) for x in table.column("hashes").to_pylist()]
         several = np.concatenate([np.frombuffer(x, bool) for x in table.column("several").to_pylist()])
         _, which, counts = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
         counts += np.bincount(which, several, len(counts)).astype(np.int64)
         keep = np.split(counts[which] > 1, np.cumsum([len(x) for x in own])[:-1])
-        rows = [(s, x[k].tobytes()) for s, x, k in zip(table.column("slice").to_pylist(), own, keep) if k.any()]
+        rows = [(s, _short(x[k] << np.uint64(24))) for s, x, k in zip(table.column("slice").to_pylist(), own, keep) if k.any()]
         return _rows(["slice", "hashes"], rows)
 
     def gather(left: pa.Table, right: pa.Table) -> pa.Table:
         """The segments of a slice under shared hashes, each once with its smallest id."""
-        names = ["bucket", "slice", "hashes", "content", "sizes", "ids", "texts"]
+        names = ["bucket", "slice", "hashes", "sizes", "ids", "texts"]
         if not right.num_rows or not left.num_rows:
             return _rows(names, [])
         data, offsets, ids = _texts(left)
         starts, windows, hashes, content = segments(data, offsets)
-        wanted = np.isin(hashes, np.concatenate([np.frombuffer(x, np.uint64) for x in right.column("hashes").to_pylist()]))
+        wanted = np.isin(hashes >> np.uint64(24), np.concatenate([_from_short(x) for x in right.column("hashes").to_pylist()]))
         starts, windows, hashes, content = (x[wanted] for x in (starts, windows, hashes, content))
         owners = ids[np.searchsorted(offsets, starts, "right") - 1]
         order = np.lexsort((owners, content))
@@ -195,24 +223,24 @@ def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         for bucket, k in _by_bucket(hashes[order], buckets):
             k = order[k]
             text = data[_ranges(starts[k], sizes[k])]
-            rows.append((bucket, int(left.column("slice")[0].as_py()), *(x.tobytes() for x in (hashes[k], content[k], sizes[k], owners[k], text))))
+            rows.append((bucket, left.column("slice")[0].as_py(), _short(hashes[k]), *map(_packed, (sizes[k], owners[k], text))))
         return _rows(names, rows)
 
     def compare(table: pa.Table) -> pa.Table:
         """The smallest id of every window of a bucket's segments, for each slice that holds them."""
-        hashes, content, sizes, ids = (
-            [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-            for name, kind in (("hashes", np.uint64), ("content", np.uint64), ("sizes", np.int64), ("ids", np.int64))
-        )
-        text = np.frombuffer(b"".join(table.column("texts").to_pylist()), np.uint8)
-        every, all_sizes, all_ids = np.concatenate(content), np.concatenate(sizes), np.concatenate(ids)
+        hashes = np.concatenate([_from_short(x) for x in table.column("hashes").to_pylist()])
+        sizes = _unpacked(table.column("sizes"), np.int64)
+        text = np.concatenate(_unpacked(table.column("texts"), np.uint8))
+        all_sizes, all_ids = np.concatenate(sizes), np.concatenate(_unpacked(table.column("ids"), np.int64))
+        every = contents(text, all_sizes)
+        content = np.split(every, np.cumsum([len(x) for x in sizes])[:-1])
         order = np.lexsort((all_ids, every))
         once = order[np.append(True, np.diff(every[order]) != 0)]
         known, own_sizes = every[once], all_sizes[once]
         text_starts = np.cumsum(all_sizes) - all_sizes
         windows = own_sizes - WINDOW + 1
         least = np.repeat(all_ids[once], windows)
-        _, which, alike = np.unique(np.concatenate(hashes)[once], return_inverse=True, return_counts=True)
+        _, which, alike = np.unique(hashes[once], return_inverse=True, return_counts=True)
         several = alike[which] > 1  # a segment alone under its hash shares no window with another one
         if several.any():
             sizes_there = own_sizes[several]
@@ -223,7 +251,7 @@ def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         rows = []
         for s, c in zip(table.column("slice").to_pylist(), content):
             at = np.searchsorted(known, c)
-            rows.append((s, c.tobytes(), windows[at].tobytes(), least[_ranges(firsts[at], windows[at])].tobytes()))
+            rows.append((s, c.tobytes(), _packed(windows[at]), _packed(least[_ranges(firsts[at], windows[at])])))
         return _rows(["slice", "content", "windows", "least"], rows)
 
     def mark(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -233,10 +261,8 @@ def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         covered = np.zeros(len(data) + 1, np.int32)
         if right.num_rows:
             starts, windows, _, content = segments(data, offsets)
-            known, sizes, least = (
-                np.frombuffer(b"".join(right.column(name).to_pylist()), kind)
-                for name, kind in (("content", np.uint64), ("windows", np.int64), ("least", np.int64))
-            )
+            known = np.frombuffer(b"".join(right.column("content").to_pylist()), np.uint64)
+            sizes, least = (np.concatenate(_unpacked(right.column(name), np.int64)) for name in ("windows", "least"))
             order = np.argsort(known)
             at = order[np.minimum(np.searchsorted(known, content, sorter=order), len(order) - 1)]
             hit = known[at] == content
@@ -254,7 +280,7 @@ def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     reports = by_slice.applyInArrow(report, "bucket long, slice long, hashes binary, several binary")
     replies = reports.groupBy("bucket").applyInArrow(shared, "slice long, hashes binary")
     gathered = by_slice.cogroup(replies.groupBy("slice")).applyInArrow(
-        gather, "bucket long, slice long, hashes binary, content binary, sizes binary, ids binary, texts binary"
+        gather, "bucket long, slice long, hashes binary, sizes binary, ids binary, texts binary"
     )
     answers = gathered.groupBy("bucket").applyInArrow(compare, "slice long, content binary, windows binary, least binary")
     return by_slice.cogroup(answers.groupBy("slice")).applyInArrow(mark, "doc_id long, text binary, removed binary")

@@ -39,11 +39,15 @@ from shiftcost.sources.store import materialize
 CHUNK = 1 << 15
 SIGN = "▁"
 
-_SWAP = str.maketrans({" ": SIGN, SIGN: " "})
 _WORDS = re.compile(f"{SIGN}+[^{SIGN}\n]*|[^{SIGN}\n]+|\n")
 _NEVER = -math.inf
 
 
+def swap_spaces(text: str) -> str:
+    """Spaces as the sign that pieces have for them, and the sign as a space."""
+    return SIGN.join(text.split(" ")) if SIGN not in text else SIGN.join(part.replace(SIGN, " ") for part in text.split(" "))
+
+
 def unigram_model(pieces: list[tuple[str, float, int]]) -> bytes:
     """A SentencePiece model file with these pieces (text, score, type) that looks for the best path and leaves texts as they are."""
 
@@ -76,10 +80,11 @@ class Pieces:
         pieces = [(source.id_to_piece(k), -math.log(1 - source.get_score(k)), kind) for k, kind in enumerate(kinds)]
         self.model = SentencePieceProcessor(model_proto=unigram_model(pieces))
         self.ids = {text: k for k, (text, _, kind) in enumerate(pieces) if kind == 1}
-        self.names = {k: text for text, k in self.ids.items()}
         self.scores = {text: score for text, score, kind in pieces if kind == 1}
         self.longest = max(map(len, self.ids))
         self.bytes_from = source.piece_to_id("<0x00>")
+        self.raw = [text.encode() if kind == 1 else b"" for text, _, kind in pieces]
+        self.raw[self.bytes_from : self.bytes_from + 256] = [bytes([b]) for b in range(256)]
         self.no_piece = min(self.scores.values()) - 10  # as the library has it
         self.by_id = np.array([score if kind == 1 else 0.0 for _, score, kind in pieces])
         for b in range(256):  # the first byte of a character carries its score
@@ -156,9 +161,7 @@ class Pieces:
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that the ids were made from."""
-        low, names = self.bytes_from, self.names
-        raw = b"".join(bytes([k - low]) if low <= k < low + 256 else names[k].encode("utf-8", "surrogatepass") for k in ids)
-        return raw.decode("utf-8", "surrogatepass").translate(_SWAP)
+        return swap_spaces(b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "surrogatepass"))
 
 
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -192,7 +195,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, key: str = "doc_id", text: str
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            ids = [np.fromiter(pieces.encode(t.translate(_SWAP)), np.int32) for t in batch.column("text").to_pylist()]
+            ids = [np.fromiter(pieces.encode(swap_spaces(t)), np.int32) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +203,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, key: str = "doc_id", text: str
         kinds = [pa.int64(), pa.string(), pa.int32(), pa.string(), pa.string(), pa.binary()]
         for batch in slices(batches, "text", 1 << 20):
             for doc_id, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                t, copy = t.translate(_SWAP), uuid.uuid4().hex
+                t, copy = swap_spaces(t), uuid.uuid4().hex
                 for k, low in enumerate(range(0, len(t), CHUNK)):
                     chunk, ahead = t[low : low + CHUNK], t[low + CHUNK : low + CHUNK + pieces.longest - 1]
                     row = (doc_id, copy, k, chunk, ahead, pieces.transfer(chunk, ahead).tobytes())

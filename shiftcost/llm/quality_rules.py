@@ -92,8 +92,12 @@ def judge(measured: DataFrame, model: VoteModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents whose verdict is "kept", with the columns they came with."""
-    measured = measure(docs)
+    """The documents whose verdict is "kept", with the columns they came with.
+
+    The measures are written first: a filter on the verdict would otherwise be
+    pushed through all the steps that compute it, repeating them many times.
+    """
+    measured = materialize(measure(docs), "measured_documents")
     return judge(measured, fit_votes(measured, RULES)).where("kept").select("doc.*")
 
 

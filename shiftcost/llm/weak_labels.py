@@ -47,9 +47,11 @@ def fit_votes(votes: DataFrame, rules: list[str], rounds: int = 50) -> VoteModel
     """Estimate the rules' accuracies from how they agree on all rows of ``votes``.
 
     Starts with every row that has a bad vote in the classes of the rules that
-    cast them.  The pseudo-counts stand for a rule that alarms on 1 % of good
+    cast them.  The pseudo-counts stand for a rule that alarms on 0.1 % of good
     rows and on 90 % of the rows that are bad in its way; an empty table gives
-    exactly that model.
+    exactly that model.  For good rows they weigh three times the data: votes
+    alone cannot tell a kind of bad rows that only one rule sees from good rows
+    on which that rule errs.
     """
     counted = votes.groupBy(*rules).agg(F.count("*").alias("n_rows_of_pattern")).collect()
     patterns = {tuple(row[r] for r in rules): row["n_rows_of_pattern"] for row in counted}
@@ -62,10 +64,11 @@ def fit_votes(votes: DataFrame, rules: list[str], rounds: int = 50) -> VoteModel
         rows = [sum(n * member[p][c] for p, n in patterns.items()) + (9 if c == 0 else 1 / len(rules)) for c in classes]
         alarms = {}
         for k, rule in enumerate(rules):
-            expected = [0.01 if c == 0 else 0.9 if c == k + 1 else 0.1 for c in classes]
+            expected = [0.001 if c == 0 else 0.9 if c == k + 1 else 0.1 for c in classes]
             voted = [sum(n * member[p][c] for p, n in patterns.items() if p[k]) for c in classes]
             bad = [sum(n * member[p][c] for p, n in patterns.items() if p[k] < 0) for c in classes]
-            alarms[rule] = [(b + 10 * e) / (v + 10) for b, v, e in zip(bad, voted, expected)]
+            weights = [3 * v + 10 if c == 0 else 10 for c, v in enumerate(voted)]
+            alarms[rule] = [(b + w * e) / (v + w) for b, v, e, w in zip(bad, voted, expected, weights)]
         model = VoteModel([r / sum(rows) for r in rows], alarms)
         for p in patterns:
             joint = model.likelihoods(p)

@@ -4,8 +4,8 @@ The flat daily mean minimises squared error on the day; pay questions are
 about absolute error, which a median minimises.  The model is a table of
 median durations learned from complete shifts, keyed by the hour of the
 punch that is present (checkin hour when checkout is missing, checkout hour
-when checkin is missing), backing off to the overall median for sparse hours
-and for rows missing both punches.  Learning is a grouped approximate
+when checkin is missing) and drawn towards the overall median as if that many
+more shifts had it; rows missing both punches get the overall median.  Learning is a grouped approximate
 percentile, so it runs as one partially aggregated Spark job however many
 shifts there are; the model itself has at most 2 x 24 + 1 rows and is
 broadcast.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shiftcost.functions.rounding import HOURS_TYPE
 
-MIN_SUPPORT = 30
+PRIOR_SHIFTS = 30
 ACCURACY = 10000
 
 
@@ -44,7 +44,9 @@ def fit(train: DataFrame) -> DataFrame:
     )
     cols = ["side", "hour", "median_secs", "support"]
     model = by_in.select(cols).unionByName(by_out.select(cols)).unionByName(overall.select(cols))
-    return model.where((F.col("side") == "all") | (F.col("support") >= MIN_SUPPORT))
+    middle = overall.first()["median_secs"]
+    drawn = (F.col("median_secs") * F.col("support") + F.lit(middle) * PRIOR_SHIFTS) / (F.col("support") + PRIOR_SHIFTS)
+    return model.withColumn("median_secs", F.when(F.col("side") == "all", F.col("median_secs")).otherwise(drawn))
 
 
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:

@@ -1,14 +1,9 @@
-"""Approximate distinct counts that stay exact for small groups.
+"""Approximate distinct counts that are exact for small groups.
 
-HyperLogLog (``approx_count_distinct``) keeps a fixed-size sketch per group
-and merges partial sketches map-side, so a distinct count over huge groups
-never needs the distinct values in one place.  Its relative error is a few
-tenths of a percent at 1% rsd, but for small groups a single hash collision
-already changes the count, and dashboards expect those to be exact.
-
-So groups whose estimate is below ``exact_below`` are recounted exactly.  Only
-their rows are involved (a semi-join on the small groups), and each such
-group has at most a few hundred distinct values by construction.
+A theta sketch keeps the smallest hashes of a group's values.  Up to its nominal
+size it holds them all, so the count is exact; beyond, the relative error is
+about one percent.  Sketches merge map-side, so one pass over the rows serves
+groups of every size.
 """
 
 from __future__ import annotations
@@ -16,30 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RSD = 0.01
-EXACT_BELOW = 400
+LOG_SIZE = 14
 
 
 def approx_distinct_by(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    alias: str,
-    rsd: float = RSD,
-    exact_below: int = EXACT_BELOW,
-    extra_aggs: list | None = None,
+    df: DataFrame, keys: list[str], value: str, alias: str, log_size: int = LOG_SIZE, extra_aggs: list | None = None
 ) -> DataFrame:
-    """Per ``keys``: approximate distinct count of ``value`` (exact when small)."""
-    sketch = df.groupBy(*keys).agg(
-        F.approx_count_distinct(value, rsd).alias("_approx"), *(extra_aggs or [])
-    )
-    small = sketch.where(F.col("_approx") < exact_below).select(*keys)
-    exact = (
-        df.join(small, keys, "left_semi")
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(*keys)
-        .agg(F.count(value).alias("_exact"))
-    )
-    joined = sketch.join(exact, keys, "left")
-    return joined.withColumn(alias, F.coalesce("_exact", "_approx").cast("bigint")).drop("_approx", "_exact")
+    """Per ``keys``: distinct count of ``value``, exact up to about ``2 ** log_size`` values."""
+    sketch = F.theta_sketch_agg(value, log_size)
+    return df.groupBy(*keys).agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(alias), *(extra_aggs or []))

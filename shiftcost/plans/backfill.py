@@ -36,10 +36,15 @@ def _days(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+#: Stands for a bound that was not given; a null bound is an error.
+EVERY_RUN = "every run"
+
+
 def _range(ts: DataFrame, first_run, last_run) -> tuple[dt.date, dt.date]:
-    if first_run is None and last_run is None:
+    if EVERY_RUN in (first_run, last_run):
         span = shift_date_span(ts)
-        return span.first_run, span.last_run
+        first_run = span.first_run if first_run == EVERY_RUN else first_run
+        last_run = span.last_run if last_run == EVERY_RUN else last_run
     return check_range(first_run, last_run)
 
 
@@ -69,7 +74,7 @@ def _history(ts: DataFrame, emp: DataFrame, first_run: dt.date, last_run: dt.dat
     return facts.daily_fact_rows(days, emp)
 
 
-def backfill_fact(spark: SparkSession, data_dir: str, first_run=None, last_run=None, store_dir: str | None = None) -> DataFrame:
+def backfill_fact(spark: SparkSession, data_dir: str, first_run=EVERY_RUN, last_run=EVERY_RUN, store_dir: str | None = None) -> DataFrame:
     """Store the daily facts of every run date in the range; return the stored rows."""
     ts, emp = read_timesheets(spark, data_dir), read_employees(spark, data_dir)
     s, e = _range(ts, first_run, last_run)
@@ -105,7 +110,7 @@ def _store_reports(rep: DataFrame, table_dir: str, s: dt.date, e: dt.date) -> No
     store.replace_partitions(rep, table_dir, REPORT_KEY, _days(s, e))
 
 
-def backfill_mtd(spark: SparkSession, data_dir: str, first_run=None, last_run=None, store_dir: str | None = None) -> DataFrame:
+def backfill_mtd(spark: SparkSession, data_dir: str, first_run=EVERY_RUN, last_run=EVERY_RUN, store_dir: str | None = None) -> DataFrame:
     """Store month-to-date reports for every run date in the range; return them."""
     ts, emp = read_timesheets(spark, data_dir), read_employees(spark, data_dir)
     s, e = _range(ts, first_run, last_run)
@@ -115,7 +120,7 @@ def backfill_mtd(spark: SparkSession, data_dir: str, first_run=None, last_run=No
     return stored.where((F.col(REPORT_KEY) >= lit_date(s)) & (F.col(REPORT_KEY) <= lit_date(e)))
 
 
-def backfill_l30d(spark: SparkSession, data_dir: str, first_run=None, last_run=None, store_dir: str | None = None) -> DataFrame:
+def backfill_l30d(spark: SparkSession, data_dir: str, first_run=EVERY_RUN, last_run=EVERY_RUN, store_dir: str | None = None) -> DataFrame:
     """Store trailing 30-day reports for every run date in the range; return them."""
     ts, emp = read_timesheets(spark, data_dir), read_employees(spark, data_dir)
     s, e = _range(ts, first_run, last_run)
@@ -157,14 +162,14 @@ FROM h JOIN s USING (r, branch_id)
 """
 
 
-def cold_start_replay_mtd(spark: SparkSession, data_dir: str, first_run=None, last_run=None) -> DataFrame:
+def cold_start_replay_mtd(spark: SparkSession, data_dir: str, first_run=EVERY_RUN, last_run=EVERY_RUN) -> DataFrame:
     """Month-to-date reports replayed from an empty history starting at S - 1."""
     ts, emp = read_timesheets(spark, data_dir), read_employees(spark, data_dir)
     s, e = _range(ts, first_run, last_run)
     return mtd_range(ts, emp, s, e, history_start=s - dt.timedelta(days=1))
 
 
-def cold_start_replay_l30d(spark: SparkSession, data_dir: str, first_run=None, last_run=None) -> DataFrame:
+def cold_start_replay_l30d(spark: SparkSession, data_dir: str, first_run=EVERY_RUN, last_run=EVERY_RUN) -> DataFrame:
     """Trailing 30-day reports replayed from an empty history starting at S - 1."""
     ts, emp = read_timesheets(spark, data_dir), read_employees(spark, data_dir)
     s, e = _range(ts, first_run, last_run)
@@ -177,7 +182,7 @@ COLD_START_REPLAY_MTD_SQL = BACKFILL_MTD_SQL
 COLD_START_REPLAY_L30D_SQL = BACKFILL_L30D_SQL
 
 
-def l30d_vs_mtd(spark: SparkSession, data_dir: str, first_run=None, last_run=None) -> DataFrame:
+def l30d_vs_mtd(spark: SparkSession, data_dir: str, first_run=EVERY_RUN, last_run=EVERY_RUN) -> DataFrame:
     """Per run date and branch, the month-to-date and trailing 30-day rates side by side."""
     ts, emp = read_timesheets(spark, data_dir), read_employees(spark, data_dir)
     s, e = _range(ts, first_run, last_run)

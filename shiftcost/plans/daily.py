@@ -132,7 +132,7 @@ def hours_by_branch_range(spark: SparkSession, data_dir: str, lo=None, hi=None)
     ts, emp = _inputs(spark, data_dir)
     if lo is None or hi is None:
         span = shift_date_span(ts)
-        lo, hi = span.first, span.last_run
+        lo, hi = lo or span.first, hi or span.last_run
     return reports.branch_range_hours(history_for(ts, emp, lo, as_date(hi) - dt.timedelta(days=1)), lo, hi)
 
 
@@ -148,7 +148,7 @@ def payroll_by_branch_range(spark: SparkSession, data_dir: str, lo=None, hi=None
     ts, emp = _inputs(spark, data_dir)
     if lo is None or hi is None:
         span = shift_date_span(ts)
-        lo, hi = span.first, span.last_run
+        lo, hi = lo or span.first, hi or span.last_run
     return reports.branch_range_payroll(history_for(ts, emp, lo, as_date(hi) - dt.timedelta(days=1)), lo, hi)
 
 

@@ -21,7 +21,6 @@ Three write patterns are used:
 from __future__ import annotations
 
 import datetime as dt
-import math
 import os
 import tempfile
 import uuid
@@ -106,8 +105,8 @@ def replace_partitions(
         present_days = [r[0] for r in df.select(key).distinct().collect()]
     present = set(present_days)
     laid_out = df.repartitionByRange(key, *(spread_by or [])) if spread_by else df.repartition(key)
-    with _dynamic_overwrite(spark):
-        laid_out.sortWithinPartitions(key).write.mode("overwrite").partitionBy(key).parquet(table_dir)
+    ordered = laid_out.sortWithinPartitions(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    ordered.partitionBy(key).parquet(table_dir)
     empty = df.drop(key).limit(0)
     for day in days:
         if day not in present:
@@ -128,23 +127,11 @@ def read_partitions(spark: SparkSession, table_dir: str, schema: T.StructType, k
     ``key`` is typed as DATE by the schema, so filters on it prune partitions.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(key, T.DateType())])
-    if not _exists(spark, table_dir):
+    if not path_exists(spark, table_dir):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", table_dir).parquet(table_dir)
 
 
-class _dynamic_overwrite:
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-
-    def __enter__(self):
-        self.old = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-    def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.old)
-
-
 # ---------------------------------------------------------------------------
 # Published (versioned) tables
 # ---------------------------------------------------------------------------
@@ -203,21 +190,18 @@ def csv_fields(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def export_csv(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> int:
+def export_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as a CSV export folder, replacing any earlier export.
 
-    One file per ``rows_per_file`` rows (one file for an ordinary day), each
-    with its header line; an empty input still gets a header-only file.  Text
+    One file with one header line, whatever its size: only the write itself
+    runs in a single task.  An empty input still gets a header-only file.  Text
     is pre-quoted by :func:`csv_fields` and the writer's own quoting is off,
     which reproduces the non-numeric quoting style exactly.  Returns the
     number of rows written.
     """
     n = df.count()
-    files = max(1, math.ceil(n / rows_per_file))
-    out = csv_fields(df)
-    out = out.coalesce(1) if files == 1 else out.repartition(files)
     (
-        out.write.mode("overwrite")
+        csv_fields(df).repartition(1).write.mode("overwrite")
         .option("header", True)
         .option("quote", "\u0000")
         .option("escape", "\u0000")
@@ -228,28 +212,7 @@ def export_csv(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> int:
     return n
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for a remote one."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists (local paths directly, others through Spark)."""
-    local = local_path(path)
-    if local is not None:
-        return os.path.exists(local)
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).limit(1).count()
-        return True
-    except Exception:
-        return False
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
+    """True when ``path`` exists on its own file system, or on the default one if it names none."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -252,7 +252,12 @@ class DayCloser:
     )
 
     def record(self, batch: DataFrame, batch_id: int) -> tuple[dt.date | None, dt.date | None]:
-        """Store the batch; return the range of days it closes (inclusive), if any."""
+        """Store the batch; return the range of days to emit (inclusive), if any.
+
+        These are the days that the batch closes.  If it also brings on-time
+        rows of days emitted before, the range starts at the first of those:
+        they are emitted again, and readers take each day's latest emission.
+        """
         acc = facts.complete_seconds(validation.accepted(batch)).where(F.col("date").isNotNull())
         closes = F.date_add("date", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
         on_time = acc.where(F.col("received_at") < closes)
@@ -275,8 +280,11 @@ class DayCloser:
         first_open = (
             row["before"].date() - dt.timedelta(days=CLOSE_AFTER_DAYS - 1) if row["before"] is not None else None
         )
-        if first_open is not None and first_open > last_closed:
-            return None, None
+        if first_open is not None:
+            delivered_late = on_time.where(F.col("date") < F.lit(str(first_open)).cast("date"))
+            first_open = delivered_late.agg(F.min("date")).first()[0] or first_open
+            if first_open > last_closed:
+                return None, None
         return first_open, last_closed
 
     def on_time_rows(self, first: dt.date | None, last: dt.date) -> DataFrame:
@@ -298,6 +306,12 @@ class DayCloser:
         return marks.agg(F.min("min_date")).first()[0]
 
 
+def latest_emission(rows: DataFrame, day: str) -> DataFrame:
+    """Of each day's rows, those of the last batch that emitted it."""
+    last = rows.groupBy(day).agg(F.max(sinks.BATCH_KEY).alias(sinks.BATCH_KEY))  # one row per calendar day
+    return rows.join(F.broadcast(last), [day, sinks.BATCH_KEY], "left_semi")
+
+
 def daily_mean_closed_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = 1) -> DataFrame:
     """Per closed day: the imputation mean of its on-time complete rows.
 
@@ -321,7 +335,7 @@ def daily_mean_closed_stream(spark: SparkSession, landing_dir: str, out_dir: str
             T.StructField("on_time_rows", T.LongType()),
         ]
     )
-    closed = sinks.read_batches(spark, closed_dir, means_schema).drop(sinks.BATCH_KEY)
+    closed = latest_emission(sinks.read_batches(spark, closed_dir, means_schema), "date").drop(sinks.BATCH_KEY)
     late = closer.late_rows().groupBy("date").agg(F.count(F.lit(1)).alias("late_rows"))
     both = closed.join(late, "date", "full_outer")
     return both.select(
@@ -370,21 +384,20 @@ def daily_fact_closed_stream(
             lo = max(first, start) if first is not None and start is not None else (start or first)
             if lo is None or lo > last:
                 return
-            history = sinks.read_batches(spark, facts_dir, schemas.FACT_DAILY).where(
-                F.col(sinks.BATCH_KEY) <= batch_id
-            )
+            emitted = sinks.read_batches(spark, facts_dir, schemas.FACT_DAILY).where(F.col(sinks.BATCH_KEY) <= batch_id)
+            history = latest_emission(emitted, "date")
             rep = reports.mtd_reports(history, lo + dt.timedelta(days=1), last + dt.timedelta(days=1))
             sinks.write_batch(rep, mtd_dir, batch_id)
 
     job = "daily_fact_closed_mtd" if with_mtd else "daily_fact_closed"
     run_foreach(timesheet_stream(spark, landing_dir, max_files), handle, out_dir, job)
-    return sinks.read_batches(spark, facts_dir, schemas.FACT_DAILY).drop(sinks.BATCH_KEY)
+    return latest_emission(sinks.read_batches(spark, facts_dir, schemas.FACT_DAILY), "date").drop(sinks.BATCH_KEY)
 
 
 def closed_mtd_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Month-to-date reports emitted by :func:`daily_fact_closed_stream` with ``with_mtd``."""
     mtd_dir = os.path.join(out_dir, "closed_day_mtd")
-    return sinks.read_batches(spark, mtd_dir, schemas.MTD_REPORT).drop(sinks.BATCH_KEY)
+    return latest_emission(sinks.read_batches(spark, mtd_dir, schemas.MTD_REPORT), "last_update").drop(sinks.BATCH_KEY)
 
 
 # ---------------------------------------------------------------------------
@@ -421,13 +434,11 @@ def monthly_report_stream(
         )
         raw = log.drop(sinks.BATCH_KEY, "year_month")
         rep = reports.monthly_branch_rate(facts.timesheet_fact_full(raw, emp))
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rep.write.mode("overwrite").partitionBy("year_month").parquet(report_dir)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-        empty = [m for m in months if m not in {r[0] for r in rep.select("year_month").distinct().collect()}]
-        for m in empty:
+        rep = store.materialize(rep, "revised_months")
+        written = rep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        written.partitionBy("year_month").parquet(report_dir)
+        present = {r[0] for r in rep.select("year_month").distinct().collect()}
+        for m in (m for m in months if m not in present):
             rep.drop("year_month").limit(0).write.mode("overwrite").parquet(os.path.join(report_dir, f"year_month={m}"))
 
     run_foreach(timesheet_stream(spark, landing_dir, max_files), handle, out_dir, "monthly_report")

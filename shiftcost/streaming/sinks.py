@@ -25,7 +25,7 @@ def batch_path(table_dir: str, batch_id: int) -> str:
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Replace this batch's slice of a batch-keyed table."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(batch_path(table_dir, batch_id))

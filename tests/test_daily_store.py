@@ -66,7 +66,7 @@ def test_empty_day_exports_header_only(spark, inputs, store_dir):
     backfill.store_facts(ts, emp, s, EMPTY_RUN - dt.timedelta(days=25), EMPTY_RUN - dt.timedelta(days=1))
     counts = {r.table_name: r.rows_written for r in daily.run_day(spark, ts, emp, s, EMPTY_RUN).collect()}
     assert counts[daily.FACT_TABLE] == 0
-    path = store.local_path(s.export_path(daily.FACT_TABLE, EMPTY_RUN))
+    path = s.export_path(daily.FACT_TABLE, EMPTY_RUN).removeprefix("file:")
     lines = [ln for f in sorted(glob.glob(os.path.join(path, "*.csv"))) for ln in open(f, encoding="utf-8")]
     assert lines == [",".join(f'"{c}"' for c in schemas.FACT_DAILY_COLUMNS) + "\n"]
     assert counts[daily.MTD_TABLE] > 0

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+KEPT_POWERS = (1 << 20) + 64  # workers live on, and what they keep adds up
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +41,6 @@ def powers(base: int, n: int, known: dict[int, np.ndarray] = {}) -> np.ndarray:
     powers = np.full(n + 1, base, np.uint64)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
-    if n <= 2 * SLICE_BYTES:
+    if n <= KEPT_POWERS:
         known[base] = powers
     return powers

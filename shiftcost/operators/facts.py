@@ -13,6 +13,11 @@ Imputation never uses a window over a whole day (which would put a day's rows
 in one task).  The per-date mean is an ordinary aggregate, partially
 aggregated map-side, and is joined back with a broadcast: it has at most one
 row per calendar day, a bound that does not grow with the number of shifts.
+
+Reports need no single shifts.  For them the punches are first reduced to one
+row per employee and day (:func:`employee_day_sums`), and only these rows meet
+the register.  An employee then has at most one row per calendar day in a join,
+however many workers share the badge, and the punches are scanned once.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from shiftcost.functions import clock
 from shiftcost.functions.dates import month_of, year_of
 from shiftcost.functions.rounding import SECS_TYPE, half_up_mean, seconds_to_hours
 from shiftcost.operators import register, validation
+from shiftcost.sources import store
 
 
 def complete_seconds(df: DataFrame) -> DataFrame:
@@ -71,36 +77,118 @@ def impute(rows: DataFrame, means: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------
+# Punches reduced per employee and day
+# ---------------------------------------------------------------------------
+
+
+def employee_day_sums(ts: DataFrame) -> DataFrame:
+    """Accepted punches as one row per (employee, date), nulls included.
+
+    Columns as :data:`shiftcost.schemas.EMPLOYEE_DAY_SUMS`; hours are rounded
+    per shift before the sum.  Rows of several inputs can be combined with
+    :func:`merge_day_sums`.
+    """
+    return complete_seconds(validation.accepted(ts)).groupBy("employee_id", "date").agg(
+        F.count("_secs").alias("complete_shifts"),
+        F.sum("_secs").alias("complete_secs"),
+        F.sum(seconds_to_hours("_secs")).cast("decimal(24,2)").alias("complete_hours"),
+        F.count(F.lit(1)).alias("shifts"),
+    )
+
+
+def merge_day_sums(sums: DataFrame) -> DataFrame:
+    """One row per (employee, date) from the sums of several inputs."""
+    return sums.groupBy("employee_id", "date").agg(
+        F.sum("complete_shifts").alias("complete_shifts"),
+        F.sum("complete_secs").alias("complete_secs"),
+        F.sum("complete_hours").cast("decimal(24,2)").alias("complete_hours"),
+        F.sum("shifts").alias("shifts"),
+    )
+
+
+def fill_days(days: DataFrame) -> DataFrame:
+    """Add the hours of shifts missing a punch, from the mean of their date.
+
+    Adds ``work_hours`` (null when no shift of the row has hours),
+    ``imputed_hours``, ``imputed_shifts`` and ``unfilled_shifts`` (those on a
+    date without a complete shift).
+    """
+    means = day_means(days).select("date", seconds_to_hours("avg_work_duration_secs").alias("_mean"))
+    gaps = F.col("shifts") - F.col("complete_shifts")
+    filled = days.join(F.broadcast(means), "date", "left").withColumns(
+        {
+            "imputed_shifts": gaps,
+            "unfilled_shifts": F.when(F.col("_mean").isNull(), gaps).otherwise(0),
+            "imputed_hours": F.when(gaps > 0, (gaps * F.col("_mean")).cast("decimal(24,2)")),
+        }
+    )
+    hours = F.coalesce(F.col("complete_hours") + F.col("imputed_hours"), "complete_hours", "imputed_hours")
+    return filled.withColumn("work_hours", hours.cast("decimal(24,2)")).drop("_mean")
+
+
+def day_means(days: DataFrame) -> DataFrame:
+    """:func:`date_means` from rows per employee and day."""
+    per_day = (
+        days.where(F.col("date").isNotNull() & (F.col("complete_shifts") > 0))
+        .groupBy("date")
+        .agg(F.sum("complete_secs").alias("_total"), F.sum("complete_shifts").alias("complete_shifts"))
+    )
+    return per_day.select(
+        "date", half_up_mean("_total", "complete_shifts").alias("avg_work_duration_secs"), "complete_shifts"
+    )
+
+
+def known_days(sums: DataFrame, emp: DataFrame) -> DataFrame:
+    """Day sums of known employees with the branch and salary of their first register line."""
+    return sums.join(_first_pay(emp), "employee_id")
+
+
+def full_refresh_days(sums: DataFrame, emp: DataFrame) -> DataFrame:
+    """The full-refresh fact reduced to one row per employee and day.
+
+    The rows are read for the means and again for the hours, so they are
+    stored in between.
+    """
+    return fill_days(store.materialize(known_days(sums, emp), "employee_days"))
+
+
+def daily_job_days(sums: DataFrame, emp: DataFrame) -> DataFrame:
+    """The daily facts reduced to one row per employee, day and register line."""
+    filled = fill_days(store.materialize(sums, "employee_days"))
+    return filled.join(register.all_lines(emp), "employee_id", "left")
+
+
 # ---------------------------------------------------------------------------
 # Full refresh
 # ---------------------------------------------------------------------------
 
 
+def _first_pay(emp: DataFrame) -> DataFrame:
+    return register.first_lines(emp).select("employee_id", "branch_id", F.col("salary").alias("monthly_salary"))
+
+
 def known_shifts(ts: DataFrame, emp: DataFrame) -> DataFrame:
     """Accepted shifts inner-joined to each key's first register line.
 
-    The register side is reduced to one row per key first.  No broadcast hint:
-    the register grows with the data, so adaptive execution measures it at
-    run time and broadcasts it only when it is small; otherwise a sort-merge
-    join runs, with adaptive skew splitting for a hot employee key.
+    The register, reduced to one row per key, is stored first.  Both sides of a
+    sort-merge join then have an exchange of their own, which adaptive execution
+    needs to split a hot employee key.  No broadcast hint: the register grows
+    with the data and is broadcast only when its measured size is small.
     """
-    first = register.first_lines(emp).select(
-        "employee_id", "branch_id", F.col("salary").alias("monthly_salary")
-    )
     acc = complete_seconds(validation.accepted(ts))
-    return acc.join(first, "employee_id", "inner")
+    return acc.join(store.materialize(_first_pay(emp), "first_lines"), "employee_id", "inner")
 
 
 def timesheet_fact_full(ts: DataFrame, emp: DataFrame) -> DataFrame:
     """Full-refresh shift fact: accepted shifts of known employees, gaps filled."""
-    joined = known_shifts(ts, emp)
-    fact = impute(joined, date_means(joined))
+    fact = impute(known_shifts(ts, emp), day_means(known_days(employee_day_sums(ts), emp)))
     return fact.select(schemas.FACT_FULL_COLUMNS)
 
 
 def daily_mean_duration_full(ts: DataFrame, emp: DataFrame) -> DataFrame:
     """Per-date mean the full refresh imputes (complete shifts of known employees)."""
-    return date_means(known_shifts(ts, emp)).select("date", "avg_work_duration_secs")
+    return day_means(known_days(employee_day_sums(ts), emp)).select("date", "avg_work_duration_secs")
 
 
 # ---------------------------------------------------------------------------

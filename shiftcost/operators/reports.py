@@ -4,7 +4,7 @@ Rules shared by every report:
 
 * rows with a null branch are dropped; a branch with no rows has no report row;
 * hours are the sum of per-shift hours that were already rounded (null when
-  all are null);
+  all are null), so the input may be shifts or their sums per employee and day;
 * payroll is the sum of ``monthly_salary`` over the *distinct*
   (employee, branch, salary) combinations in the period, at full salary
   (never prorated), nulls ignored;
@@ -115,13 +115,13 @@ def l30d_report(history: DataFrame, run_date) -> DataFrame:
 
 
 def branch_range_hours(history: DataFrame, lo, hi) -> DataFrame:
-    """Hours and fact rows per branch over lo <= date < hi."""
+    """Hours and shifts per branch over lo <= date < hi, from rows per employee and day."""
     in_range = _branch_rows(history).where(
         (F.col("date") >= lit_date(lo)) & (F.col("date") < lit_date(hi))
     )
     return in_range.groupBy("branch_id").agg(
         F.sum("work_hours").cast(HOURS_TYPE).alias("work_hours"),
-        F.count(F.lit(1)).alias("shifts"),
+        F.sum("shifts").alias("shifts"),
     )
 
 

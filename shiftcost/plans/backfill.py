@@ -25,7 +25,7 @@ from shiftcost.functions.dates import lit_date
 from shiftcost.operators import facts, reports, validation
 from shiftcost.operators import requests as request_ops
 from shiftcost.operators.requests import validate_requests
-from shiftcost.plans.daily import REPORT_KEY, RUN_KEY, DailyStore
+from shiftcost.plans.daily import REPORT_KEY, RUN_KEY, DailyStore, history_for
 from shiftcost.plans.params import check_range, shift_date_span
 from shiftcost.plans.sql_common import FACT_DAILY
 from shiftcost.sources import store
@@ -70,8 +70,7 @@ def store_facts(ts: DataFrame, emp: DataFrame, daily: DailyStore, first_run, las
 def _history(ts: DataFrame, emp: DataFrame, first_run: dt.date, last_run: dt.date, back_days: int) -> DataFrame:
     lo = first_run - dt.timedelta(days=back_days)
     hi = last_run - dt.timedelta(days=1)
-    days = ts.where((F.col("date") >= lit_date(lo)) & (F.col("date") <= lit_date(hi)))
-    return facts.daily_fact_rows(days, emp)
+    return history_for(ts, emp, lo, hi)
 
 
 def backfill_fact(spark: SparkSession, data_dir: str, first_run=EVERY_RUN, last_run=EVERY_RUN, store_dir: str | None = None) -> DataFrame:

@@ -65,7 +65,7 @@ def full_refresh_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly branch rate computed on current shift versions only."""
     ts, emp = read_timesheets(spark, data_dir), read_employees(spark, data_dir)
     current = versions.current_versions(ts)
-    return reports.monthly_branch_rate(facts.timesheet_fact_full(current, emp))
+    return reports.monthly_branch_rate(facts.full_refresh_days(facts.employee_day_sums(current), emp))
 
 
 FULL_REFRESH_CURRENT_SQL = f"""

@@ -70,9 +70,9 @@ FROM fact_daily WHERE date = (SELECT last_day FROM span)
 
 
 def history_for(ts: DataFrame, emp: DataFrame, lo, hi) -> DataFrame:
-    """Daily facts of the days lo..hi inclusive, each day imputed from its own rows."""
+    """Daily facts of the days lo..hi inclusive per employee and day, each day imputed from its own rows."""
     days = ts.where((F.col("date") >= lit_date(lo)) & (F.col("date") <= lit_date(hi)))
-    return facts.daily_fact_rows(days, emp)
+    return facts.daily_job_days(facts.employee_day_sums(days), emp)
 
 
 def daily_mtd_report(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:

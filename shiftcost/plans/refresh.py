@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcost import schemas
-from shiftcost.functions import clock
 from shiftcost.functions.dates import year_month
 from shiftcost.operators import facts, register, reports, validation
 from shiftcost.plans.sql_common import FACT_FULL, rate_sql
@@ -50,9 +49,15 @@ SELECT date, mean_h / 100.0 AS avg_work_duration_secs FROM full_mean
 """
 
 
+def employee_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full-refresh fact reduced to one row per employee and dated day, for reports."""
+    ts, emp = _inputs(spark, data_dir)
+    return facts.full_refresh_days(facts.employee_day_sums(ts.where(F.col("date").isNotNull())), emp)
+
+
 def monthly_branch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost of an hour of work per branch and calendar month."""
-    return reports.monthly_branch_rate(timesheet_fact_full(spark, data_dir))
+    return reports.monthly_branch_rate(employee_days(spark, data_dir))
 
 
 MONTHLY_BRANCH_RATE_SQL = f"""
@@ -69,10 +74,10 @@ FROM hrs JOIN pay USING (year_month, branch_id)
 
 def hours_by_month_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per calendar month and branch (null branch its own group)."""
-    fact = timesheet_fact_full(spark, data_dir).where(F.col("date").isNotNull())
-    return fact.groupBy(year_month("date").alias("year_month"), "branch_id").agg(
+    days = employee_days(spark, data_dir)
+    return days.groupBy(year_month("date").alias("year_month"), "branch_id").agg(
         F.sum("work_hours").cast("decimal(14,2)").alias("work_hours"),
-        F.count(F.lit(1)).alias("shifts"),
+        F.sum("shifts").alias("shifts"),
     )
 
 
@@ -83,10 +88,15 @@ FROM fact_full WHERE date IS NOT NULL GROUP BY ALL
 """
 
 
+def _active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated days of known employees, for reports that need no hours."""
+    ts, emp = _inputs(spark, data_dir)
+    return facts.known_days(facts.employee_day_sums(ts.where(F.col("date").isNotNull())), emp)
+
+
 def payroll_by_month_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly payroll per branch over distinct active employee versions."""
-    fact = timesheet_fact_full(spark, data_dir).where(F.col("date").isNotNull())
-    versions = fact.groupBy(
+    versions = _active_days(spark, data_dir).groupBy(
         year_month("date").alias("year_month"), "branch_id", "employee_id", "monthly_salary"
     ).agg(F.count(F.lit(1)).alias("_n"))
     return versions.groupBy("year_month", "branch_id").agg(
@@ -106,10 +116,9 @@ FROM v GROUP BY ALL
 
 def distinct_active_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (month, employee, branch, salary) with at least one shift."""
-    fact = timesheet_fact_full(spark, data_dir).where(F.col("date").isNotNull())
-    return fact.groupBy(
+    return _active_days(spark, data_dir).groupBy(
         year_month("date").alias("year_month"), "employee_id", "branch_id", "monthly_salary"
-    ).agg(F.count(F.lit(1)).alias("shifts"))
+    ).agg(F.sum("shifts").alias("shifts"))
 
 
 DISTINCT_ACTIVE_EMPLOYEES_SQL = f"""
@@ -121,12 +130,10 @@ FROM fact_full WHERE date IS NOT NULL GROUP BY ALL
 
 def hours_by_date_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours, shifts and distinct employees per day and branch."""
-    fact = timesheet_fact_full(spark, data_dir).where(
-        F.col("date").isNotNull() & F.col("branch_id").isNotNull()
-    )
-    return fact.groupBy("date", "branch_id").agg(
+    days = employee_days(spark, data_dir).where(F.col("branch_id").isNotNull())
+    return days.groupBy("date", "branch_id").agg(
         F.sum("work_hours").cast("decimal(14,2)").alias("work_hours"),
-        F.count(F.lit(1)).alias("shifts"),
+        F.sum("shifts").alias("shifts"),
         F.count_distinct("employee_id").alias("employees"),
     )
 
@@ -140,14 +147,12 @@ FROM fact_full WHERE date IS NOT NULL AND branch_id IS NOT NULL GROUP BY ALL
 
 def employee_monthly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours each employee worked per month, with the branch and salary paid under."""
-    fact = timesheet_fact_full(spark, data_dir).where(F.col("date").isNotNull())
-    imputed = ~clock.row_complete("checkin", "checkout")
-    return fact.groupBy(
+    return employee_days(spark, data_dir).groupBy(
         year_month("date").alias("year_month"), "employee_id", "branch_id", "monthly_salary"
     ).agg(
         F.sum("work_hours").cast("decimal(14,2)").alias("work_hours"),
-        F.count(F.lit(1)).alias("shifts"),
-        F.count_if(imputed).alias("imputed_shifts"),
+        F.sum("shifts").alias("shifts"),
+        F.sum("imputed_shifts").alias("imputed_shifts"),
     )
 
 

@@ -134,6 +134,17 @@ L30D_REPORT = T.StructType(
     ]
 )
 
+EMPLOYEE_DAY_SUMS = T.StructType(
+    [
+        T.StructField("employee_id", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("complete_shifts", T.LongType()),
+        T.StructField("complete_secs", T.LongType()),
+        T.StructField("complete_hours", T.DecimalType(24, 2)),
+        T.StructField("shifts", T.LongType()),
+    ]
+)
+
 FACT_DAILY_COLUMNS = [f.name for f in FACT_DAILY.fields]
 FACT_FULL_COLUMNS = [f.name for f in FACT_FULL.fields]
 MONTHLY_RATE_COLUMNS = [f.name for f in MONTHLY_RATE.fields]

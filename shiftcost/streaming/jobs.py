@@ -410,30 +410,29 @@ def monthly_report_stream(
 ) -> DataFrame:
     """A monthly branch rate table revised as records arrive, late ones included.
 
-    Each batch quarantines its malformed rows, appends its raw rows to a log
-    partitioned by batch and month, and recomputes only the months it touched
-    from the log (the fact of a day depends only on that day's rows and the
-    register), replacing those months in the report.  After the whole feed
-    the report equals the full refresh.
+    Each batch quarantines its malformed rows, reduces the others to sums per
+    employee and day, and appends these to a log partitioned by batch and month.
+    It then rebuilds the months it touched from the sums, never from single
+    punches, and replaces those months in the report.  After the whole feed the
+    report equals the full refresh.
     """
     emp = read_employees(spark, employees_dir)
-    log_dir = os.path.join(out_dir, "raw_log")
+    log_dir = os.path.join(out_dir, "day_sums")
     quarantine_dir = os.path.join(out_dir, "quarantine")
     report_dir = os.path.join(out_dir, "monthly_branch_rate")
     month_field = T.StructField("year_month", T.StringType())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(validation.timesheet_rejects(batch), quarantine_dir, batch_id)
-        tagged = batch.withColumn("year_month", F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none")))
-        sinks.write_batch(tagged, log_dir, batch_id, ["year_month"])
-        months = [r[0] for r in tagged.select("year_month").distinct().collect() if r[0] != "none"]
+        sums = facts.employee_day_sums(batch.where(F.col("date").isNotNull()))
+        sinks.write_batch(sums.withColumn("year_month", F.date_format("date", "yyyy-MM")), log_dir, batch_id, ["year_month"])
+        log = sinks.read_batches(spark, log_dir, schemas.EMPLOYEE_DAY_SUMS, [month_field])
+        own = log.where(F.col(sinks.BATCH_KEY) == batch_id)
+        months = [r[0] for r in own.select("year_month").distinct().collect()]
         if not months:
             return
-        log = sinks.read_batches(spark, log_dir, schemas.TIMESHEETS_RAW, [month_field]).where(
-            F.col("year_month").isin(months) & (F.col(sinks.BATCH_KEY) <= batch_id)
-        )
-        raw = log.drop(sinks.BATCH_KEY, "year_month")
-        rep = reports.monthly_branch_rate(facts.timesheet_fact_full(raw, emp))
+        touched = log.where(F.col("year_month").isin(months) & (F.col(sinks.BATCH_KEY) <= batch_id))
+        rep = reports.monthly_branch_rate(facts.full_refresh_days(facts.merge_day_sums(touched), emp))
         rep = store.materialize(rep, "revised_months")
         written = rep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         written.partitionBy("year_month").parquet(report_dir)

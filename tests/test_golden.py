@@ -128,3 +128,18 @@ def test_set_based_reports_equal_daily_reports(golden):
         one = _rows(reports.l30d_report(hist, day), L30)
         assert _rows(many_l30.where(f"last_update = '{day}'"), L30) == one, day
         day += dt.timedelta(days=1)
+
+
+def test_reports_on_day_sums_equal_reports_on_shifts(golden):
+    ts, emp = golden
+    sums = facts.employee_day_sums(ts)
+    cols = schemas.MONTHLY_RATE_COLUMNS
+    assert _rows(reports.monthly_branch_rate(facts.full_refresh_days(sums, emp)), cols) == _rows(
+        reports.monthly_branch_rate(facts.timesheet_fact_full(ts, emp)), cols
+    )
+    shifts, days = facts.daily_fact_rows(ts, emp), facts.daily_job_days(sums, emp)
+    for day in (D(2020, 2, 1), D(2020, 2, 3)):
+        assert _rows(reports.mtd_report(days, day), MTD) == _rows(reports.mtd_report(shifts, day), MTD)
+        assert _rows(reports.l30d_report(days, day), L30) == _rows(reports.l30d_report(shifts, day), L30)
+    again = facts.merge_day_sums(facts.employee_day_sums(ts.where("timesheet_id < 5")).union(facts.employee_day_sums(ts.where("timesheet_id >= 5"))))
+    assert sorted(again.collect(), key=repr) == sorted(sums.collect(), key=repr)

@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiftcost.operators import facts, reports, versions
 from shiftcost.plans.sql_common import FACT_FULL, rate_sql
@@ -26,33 +25,22 @@ cur AS (
 )"""
 
 
-def timesheet_current_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 4) -> DataFrame:
-    """Keyed current table built by upserting the records in arrival batches.
+def upsert_current(batch: DataFrame, table: str) -> DataFrame:
+    """Merge raw records into the stored current table at ``table``; returns the table.
 
-    The records are cut into ``batches`` slices of arrival time and merged
-    newest slice first, then the newest slice again, so the stored table is
-    shown not to depend on order or repetition.  Each merge publishes a new
-    committed version of the table.
+    The merged table is published as a new committed version.  Batches may come
+    in any order and more than once.
     """
-    ts = read_timesheets(spark, data_dir)
-    table = os.path.join(store_dir or store.new_run_dir(spark, "timesheets-current"), "timesheets_current")
-    probs = [i / batches for i in range(1, batches)]
-    cuts = ts.agg(F.percentile_approx("received_at", probs).alias("c")).first()["c"] if probs else []
-    edges = [None, *cuts, None]
-    slices = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("received_at") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("received_at") <= F.lit(hi))
-        slices.append(ts.where(cond))
-    order = list(reversed(slices)) + slices[-1:]
-    current = None
-    for batch in order:
-        store.publish(versions.merge_current(current, batch), table)
-        current = store.read_published(spark, table)
-    return current
+    spark = batch.sparkSession
+    stored = store.read_published(spark, table) if store.path_exists(spark, table) else None
+    store.publish(versions.merge_current(stored, batch), table)
+    return store.read_published(spark, table)
+
+
+def timesheet_current_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """All records merged into the stored current table, keyed by ``timesheet_id``."""
+    root = store_dir or store.new_run_dir(spark, "timesheets-current")
+    return upsert_current(read_timesheets(spark, data_dir), os.path.join(root, "timesheets_current"))
 
 
 TIMESHEET_CURRENT_UPSERT_SQL = f"""

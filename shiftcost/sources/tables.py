@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftcost import schemas
@@ -46,13 +47,27 @@ def read_run_requests(spark: SparkSession, data_dir: str, fmt: str = "parquet")
 
 
 def read_employees_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The register as exported to CSV (``employe_id`` header, empty = null).
+    """The register as exported to one CSV file (``employe_id`` header, empty = null).
 
-    Older exports have no ``line_no``; it is then taken from file order by the
-    caller, so only the five exported columns are required here.
+    The export has no line numbers.  ``line_no`` is taken from the place in the
+    file: it grows from line to line, with gaps where Spark splits the file.
     """
     five = T.StructType(schemas.EMPLOYEES_RAW.fields[:5])
-    return _csv_reader(spark, five).csv(path)
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # row number within the split
+    rows = _csv_reader(spark, five).csv(path)
+    return rows.select("*", (F.col("_metadata.file_block_start") + place).alias("line_no"))
+
+
+def read_timesheets_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Punches as exported to CSV, which has no arrival time: ``received_at`` is null."""
+    five = T.StructType(schemas.TIMESHEETS_RAW.fields[:5])
+    return _csv_reader(spark, five).csv(path).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+
+
+def import_csv_exports(spark: SparkSession, employees_csv: str, timesheets_csv: str, data_dir: str) -> None:
+    """Write the two exported CSV files as the Parquet tables that the jobs read from ``data_dir``."""
+    read_employees_csv(spark, employees_csv).write.parquet(_path(data_dir, "employees", "parquet"))
+    read_timesheets_csv(spark, timesheets_csv).write.parquet(_path(data_dir, "timesheets", "parquet"))
 
 
 def _csv_reader(spark: SparkSession, schema):

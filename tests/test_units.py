@@ -131,5 +131,5 @@ def test_csv_sources_round_trip(spark, sf0001):
     legacy = emp.drop("line_no")
     legacy.write.option("header", True).csv(os.path.join(folder, "legacy.csv"))
     five = read_employees_csv(spark, os.path.join(folder, "legacy.csv"))
-    assert five.columns == ["employe_id", "branch_id", "salary", "join_date", "resign_date"]
+    assert five.columns == emp.columns and five.select("line_no").distinct().count() == emp.count()
     assert five.count() == emp.count()

@@ -18,9 +18,7 @@ gives no shards; only id and text are read.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcost.llm.texts import slices
+from shiftcost.llm.texts import flat_bytes, slices
 from shiftcost.sources.store import materialize
 
 END_ID = 2
@@ -37,11 +35,33 @@ SYMBOLS = 1 << 16
 LEAST_PAIRS = 16
 ROUNDS = 8
 KNOWN_WORDS = 300_000
+WORDS_AT_ONCE = 500
+CELLS = 1 << 18  # as many as 18 bits number
 
 SHARD = "part int, number int, n_ids long, doc_ids array<long>, firsts binary, rules binary, lengths binary, sequence binary"
 
-#: Byte-level pre-tokenizers always start a new piece at a single space between other characters.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts may be cut without changing their tokens, and where they begin and end.
+
+    Byte-level pre-tokenizers always start a new piece at a single space between
+    other characters, and at a punctuation mark behind a letter.  A space next to
+    a character that could be one of Unicode's other spaces is left alone.
+    """
+    spaces = np.flatnonzero(data == 32)
+    spaces = spaces[(spaces > 2) & (spaces < len(data) - 1)]
+    after, before = data[spaces + 1], data[spaces - 1]
+    plain = (after > 32) & ~np.isin(after, _MAY_BE_SPACE) & (before > 32)
+    plain &= (before < 128) | ((data[spaces - 2] != 0xC2) & ~np.isin(data[spaces - 3], _MAY_BE_SPACE))
+    marks = np.flatnonzero(np.isin(data, _MARKS))
+    marks = marks[marks > 0]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = cut[spaces[plain]] = cut[marks[_LETTER[data[marks - 1]]]] = True
+    return np.flatnonzero(cut)
+
+
+_MAY_BE_SPACE = np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8)  # first bytes of all spaces beyond ASCII
+_MARKS = np.frombuffer(b".,;:!?", np.uint8)
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 
 
 class Encoder:
@@ -51,42 +71,73 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        words = []
-        for text in texts:
-            first, *rest = _CUT.split(text or "")
-            words.append([first, *[" " + word for word in rest]])
+        self.known: dict[str, np.ndarray] = {}
+        tokens = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
+        self.n_bytes = np.array([len(token) for token in tokens])  # one character stands for one byte
+
+    def learn(self, words: list[str]) -> None:
+        """Encodes words; those that begin with a space are cut off whatever is before them, so many go in one text."""
+        cut = [word for word in words if word[:1] == " " and not word[1:2].isspace() and len(word) > 1]
+        alone = [[word] for word in set(words).difference(cut)]
+        groups = [cut[k : k + WORDS_AT_ONCE] for k in range(0, len(cut), WORDS_AT_ONCE)] + alone
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(encoded.ids, np.uint32)
+            ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(word.encode()) for word in group])) + 1
+            first = 0
+            for word, end in zip(group, ends.tolist()):
+                self.known[word] = ids[first:end]
+                first = end
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with ``END_ID`` behind it, and how many each has."""
+        data, offsets = flat_bytes(texts)
+        starts = word_starts(data, offsets)
+        column = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        words = column.dictionary_encode()
+        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [list(chain.from_iterable(map(self.known.__getitem__, text))) for text in words]
+        self.learn([word for word in distinct if word not in self.known])
+        own = [self.known[word] for word in distinct]
+        sizes = np.array([len(x) for x in own], np.int64)
+        firsts, wanted = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(wanted)])
+        places = np.repeat(firsts - ends[:-1], wanted) + np.arange(ends[-1])
+        ids = np.concatenate([np.zeros(0, np.uint32), *own])[places]
+        borders = ends[np.searchsorted(starts, offsets)]
+        return np.insert(ids, borders[1:], END_ID), np.diff(borders) + 1
+
+
+def _cells(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs * np.uint32(0x9E3779B1)) >> np.uint32(14)).view(np.int32)
 
 
 def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """Rules (pairs of symbols, numbered from ``vocabulary``) and the sequence left."""
-    sequence, rules = ids.astype(np.uint64), np.zeros((0, 2), np.uint32)
+    sequence, rules = ids.astype(np.uint32), np.zeros((0, 2), np.uint32)
     for _ in range(ROUNDS):
         room = SYMBOLS - vocabulary - len(rules)
         if len(sequence) < 2 or room <= 0:
             break
-        pairs = sequence[:-1] << np.uint64(32) | sequence[1:]
-        cells = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int32)
-        often = np.flatnonzero(np.bincount(cells, minlength=1 << 20)[cells] >= LEAST_PAIRS)
-        unique, which, counts = np.unique(pairs[often], return_inverse=True, return_counts=True)
-        chosen = np.argsort(-counts, kind="stable")[: min(room, int((counts >= LEAST_PAIRS).sum()))]
+        pairs = sequence[:-1] << np.uint32(16) | sequence[1:]  # all symbols are below 2^16 here
+        cells = _cells(pairs)
+        often = np.bincount(cells, minlength=CELLS)[cells] >= LEAST_PAIRS
+        unique, counts = np.unique(pairs[often], return_counts=True)
+        chosen = unique[np.argsort(-counts, kind="stable")[: min(room, int((counts >= LEAST_PAIRS).sum()))]]
+        holder = np.full(CELLS, -1, np.int32)
+        holder[_cells(chosen)[::-1]] = np.arange(len(chosen), dtype=np.int32)[::-1]
+        chosen = chosen[holder[_cells(chosen)] == np.arange(len(chosen))]  # of pairs that share a cell, the others wait a round
         if not len(chosen):
             break
-        symbol = np.zeros(len(unique), np.uint64)
-        symbol[chosen] = np.arange(len(chosen), dtype=np.uint64) + np.uint64(vocabulary + len(rules))
-        places, symbols = often[symbol[which] > 0], symbol[which][symbol[which] > 0]
+        holder[_cells(chosen)] = np.arange(len(chosen), dtype=np.int32)
+        which = holder[cells]
+        places = np.flatnonzero((which >= 0) & (chosen[which] == pairs))
+        symbols = which[places].astype(np.uint32) + np.uint32(vocabulary + len(rules))
         runs = np.flatnonzero(np.diff(places, prepend=-2) != 1)
         offset = np.arange(len(places)) - np.repeat(runs, np.diff(np.append(runs, len(places))))
         places, symbols = places[offset % 2 == 0], symbols[offset % 2 == 0]  # pairs that overlap: every other one
         sequence[places] = symbols
-        rules = np.concatenate([rules, np.stack([unique[chosen] >> np.uint64(32), unique[chosen] & np.uint64(2**32 - 1)], 1).astype(np.uint32)])
+        rules = np.concatenate([rules, np.stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)], 1)])
         sequence = np.delete(sequence, places + 1)
     return rules, sequence.astype(np.uint16 if vocabulary < SYMBOLS else np.uint32)
 
@@ -128,9 +179,8 @@ def write_shards(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
 
     vocabulary = Tokenizer.from_str(definition).get_vocab_size()
 
-    def shard(part: int, number: int, doc_ids: list, ids: list[list[int]]) -> pa.RecordBatch:
-        sizes = np.array([len(x) for x in ids], np.int64)
-        every = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+    def shard(part: int, number: int, doc_ids: list, ids: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
+        every, sizes = np.concatenate(ids), np.concatenate(sizes)
         rules, sequence = compress(every, vocabulary)
         arrays = [np.cumsum(sizes) - sizes, rules, expansion_lengths(rules, vocabulary), sequence]
         return pa.RecordBatch.from_arrays(
@@ -146,17 +196,17 @@ def write_shards(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, number = Encoder(definition), TaskContext.get().partitionId(), 0
-        doc_ids, ids, n = [], [], 0
+        doc_ids, ids, sizes = [], [], []
         for batch in slices(batches, "text", 1 << 20):
-            for doc_id, own in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
-                doc_ids.append(doc_id)
-                ids.append([*own, END_ID])
-                n += len(own) + 1
-                if n >= SHARD_IDS:
-                    yield shard(part, number, doc_ids, ids)
-                    doc_ids, ids, n, number = [], [], 0, number + 1
+            own, own_sizes = encoder.encode(batch.column("text"))
+            doc_ids += batch.column("doc_id").to_pylist()
+            ids.append(own)
+            sizes.append(own_sizes)
+            if sum(map(len, ids)) >= SHARD_IDS:
+                yield shard(part, number, doc_ids, ids, sizes)
+                doc_ids, ids, sizes, number = [], [], [], number + 1
         if doc_ids:
-            yield shard(part, number, doc_ids, ids)
+            yield shard(part, number, doc_ids, ids, sizes)
 
     ordered = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")

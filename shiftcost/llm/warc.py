@@ -47,10 +47,11 @@ def write_archives(pages: DataFrame, folder: str, key: str, url: str, payload: s
         (F.col(captured_at).cast("string") if captured_at else F.lit(None).cast("string")).alias("captured_at"),
         F.coalesce(F.col(payload), F.lit("")).alias("payload"),
     ).withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload").cast("long")})
-    firsts = rows.where(F.col("size") >= SHORTEST_REVISIT).groupBy("digest").agg(F.min("page_id").alias("first_id"))
-    firsts = materialize(firsts, "first_captures")
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    revisit = F.coalesce(F.col("first_id") != F.col("page_id"), F.lit(False))
+    listed = materialize(rows.select("page_id", "digest", "size"), "payload_digests")
+    firsts = listed.where(F.col("size") >= SHORTEST_REVISIT).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
+    revisits = listed.join(firsts.where("n > 1").drop("n"), "digest").where("first_id <> page_id").select("page_id", "digest", "first_id").distinct()
+    archives = (listed.agg(F.sum("size")).first()[0] or 0) // ARCHIVE_BYTES + 1
+    revisit = F.col("first_id").isNotNull()
     body = F.when(revisit, "").otherwise(F.col("payload"))
 
     def header(name: str, value: Column) -> Column:  # null, and so left out, where the value is null
@@ -70,8 +71,9 @@ def write_archives(pages: DataFrame, folder: str, key: str, url: str, payload: s
         F.lit(BREAK),
         body,
     )
-    joined = rows.join(firsts, "digest", "left").select(record.alias("value"))
-    joined.repartition(total // ARCHIVE_BYTES + 1).write.option("lineSep", 2 * BREAK).option("compression", "gzip").text(folder)
+    # Payloads are shuffled once: what spreads them over the archives also brings them to their revisits.
+    spread = rows.repartition(archives, "page_id", "digest").join(revisits, ["page_id", "digest"], "left")
+    spread.select(record.alias("value")).write.option("lineSep", 2 * BREAK).option("compression", "gzip").text(folder)
 
 
 def url_key(url: str) -> str:
@@ -103,7 +105,6 @@ def parse_archive(content: bytes) -> Iterator[tuple]:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All captures below ``folder`` and the archive (``run``) that holds each."""
 
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):

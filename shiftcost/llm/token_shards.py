@@ -34,7 +34,7 @@ SHARD_IDS = 1 << 20
 SYMBOLS = 1 << 16
 LEAST_PAIRS = 16
 ROUNDS = 8
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 100_000
 WORDS_AT_ONCE = 500
 CELLS = 1 << 18  # as many as 18 bits number
 

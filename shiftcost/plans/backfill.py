@@ -272,10 +272,13 @@ def requested_backfill_mtd(spark: SparkSession, data_dir: str, store_dir: str |
     validated = store.read_published(spark, f"{root}/run_requests_validated")
     bounds = validated.where("status = 'ok'").agg(F.min("start_date"), F.max("end_date")).first()
     spine = request_ops.date_spine(validated)
+    # Months that nobody asked for are not read.  The list is bounded by the calendar.
+    months = [r[0] for r in spine.select(F.trunc(F.date_sub("run_date", 1), "month")).distinct().collect()]
     if bounds[0] is None:
         empty = spark.createDataFrame([], schemas.MTD_REPORT)
         return spine.join(empty, spine.run_date == empty.last_update).select("request_id", *schemas.MTD_COLUMNS)
-    rep = mtd_range(ts, emp, bounds[0], bounds[1])
+    asked = ts.where(F.trunc("date", "month").isin(months))
+    rep = mtd_range(asked, emp, bounds[0], bounds[1])
     served = rep.join(spine, rep.last_update == spine.run_date)
     return served.select("request_id", *schemas.MTD_COLUMNS)
 

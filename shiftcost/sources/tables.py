@@ -59,9 +59,13 @@ def read_employees_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_timesheets_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Punches as exported to CSV, which has no arrival time: ``received_at`` is null."""
+    """Punches as exported to CSV, which has no arrival time: ``received_at`` is null.
+
+    Quoted text may hold line breaks, so a file is read by one task; an export
+    in several files is read in parallel.
+    """
     five = T.StructType(schemas.TIMESHEETS_RAW.fields[:5])
-    return _csv_reader(spark, five).csv(path).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    return _csv_reader(spark, five).option("multiLine", True).csv(path).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
 
 
 def import_csv_exports(spark: SparkSession, employees_csv: str, timesheets_csv: str, data_dir: str) -> None:
@@ -82,6 +86,7 @@ def _csv_reader(spark: SparkSession, schema):
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

@@ -346,6 +346,23 @@ def daily_mean_closed_stream(spark: SparkSession, landing_dir: str, out_dir: str
     )
 
 
+def late_rows_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = 1) -> DataFrame:
+    """Accepted rows received after their day closed, as they came, for reconciliation.
+
+    Lateness depends on ``received_at`` alone, so neither batches nor the order
+    of delivery change the result.
+    """
+    late_dir = os.path.join(out_dir, "late_records")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        closes = F.date_add("date", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
+        late = validation.accepted(batch).where(F.col("received_at") >= closes)
+        sinks.write_batch(late.select(validation.RAW_COLUMNS), late_dir, batch_id)
+
+    run_foreach(timesheet_stream(spark, landing_dir, max_files), handle, out_dir, "late_records")
+    return sinks.read_batches(spark, late_dir, schemas.TIMESHEETS_RAW).drop(sinks.BATCH_KEY)
+
+
 def _mean_rows(rows: DataFrame) -> DataFrame:
     means = facts.date_means(rows).select("date", "avg_work_duration_secs")
     counts = rows.groupBy("date").agg(F.count(F.lit(1)).alias("on_time_rows"))

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from shiftcost.plans import analytics, backfill, currency, daily, late, quality, refresh
+from shiftcost.plans import analytics, backfill, currency, daily, labour, late, quality, refresh
 
 from compare import assert_same
 
-MODULES = [refresh, quality, daily, backfill, currency, late, analytics]
+MODULES = [refresh, quality, daily, backfill, currency, late, analytics, labour]
 SKIP = {"FULL_REFRESH_SQL", "COLD_START_REPLAY_MTD_SQL", "COLD_START_REPLAY_L30D_SQL"}
 SLOW = {"late_data_repair", "daily_run"}
 
@@ -37,7 +37,8 @@ def test_matches_sql_smallest(spark, sf0001, fn, sql):
 
 CORE = {"timesheet_fact_full", "monthly_branch_rate", "daily_fact", "daily_mtd_report", "daily_l30d_report",
         "backfill_mtd", "backfill_l30d", "timesheet_rejects", "load_timesheets_typed", "employee_key_violations",
-        "timesheet_current_upsert", "full_refresh_current", "requested_backfill_mtd", "run_request_validation"}
+        "timesheet_current_upsert", "full_refresh_current", "requested_backfill_mtd", "run_request_validation",
+        "daily_labour_cost", "double_counted_hours"}
 
 
 @pytest.mark.parametrize("fn,sql", [c for c in CASES if c.values[0].__name__ in CORE])

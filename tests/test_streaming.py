@@ -80,3 +80,14 @@ def test_closed_day_means_use_on_time_rows_only(spark, sf0001, folders):
     for day, mean in want.items():
         assert got[day].avg_work_duration_secs == mean, day
     assert sum(r.on_time_rows for r in got.values()) == on_time.count()
+
+
+def test_late_rows_are_kept_as_they_came_and_shift_hours_match(spark, sf0001, folders):
+    landing, out = folders
+    _land(spark, sf0001, landing, 0, SLICES)
+    ts = read_timesheets(spark, sf0001)
+    late = validation.accepted(ts).where(F.col("received_at") >= F.date_add("date", 2).cast("timestamp_ntz"))
+    got = jobs.late_rows_stream(spark, _src(landing), out)
+    assert _sorted(got.collect()) == _sorted(late.select(got.columns).collect()) and got.count() > 0
+    hours = jobs.shift_hours_stream(spark, _src(landing), out)
+    assert _sorted(hours.collect()) == _sorted(validation.shift_duration(ts).select(hours.columns).collect())

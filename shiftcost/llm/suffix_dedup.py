@@ -16,8 +16,11 @@ cross documents.
 4. The smallest id of each window goes back to the documents.
 
 Documents travel in slices of about a megabyte, and each slice reports a hash or
-segment once, so a passage that sits in a third of all documents costs one entry
-per slice.
+segment once, so the inside of a passage that sits in a third of all documents
+costs one entry per slice.  At its edges segments reach into each document's own
+text and all differ.  Hashes with more than ``CROWD`` bytes of different segments
+are therefore not compared in one place: their windows are gathered one by one
+under the hash of all their bytes, which spreads them evenly.
 
 Edge cases: a null text is empty; texts shorter than the window stay whole;
 documents with equal ids do not remove from each other; a null id counts as
@@ -32,6 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +46,7 @@ WINDOW = 50
 GRAM = 20
 SLICE = 1 << 20
 BLOCK = 1 << 20
+CROWD = 1 << 17
 
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
 _BASE = 0xD6E8FEB86659FD93  # odd, so it has an inverse modulo 2^64
@@ -82,6 +87,17 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return tuple(np.concatenate(column) for column in found)
 
 
+def window_contents(data: np.ndarray) -> np.ndarray:
+    """The content hash of the window at every place, as ``segments`` gives it for a segment of one window."""
+    found = [np.zeros(0, np.uint64)]
+    for low in range(0, len(data) - WINDOW + 1, BLOCK):
+        part = data[low : low + BLOCK + WINDOW - 1]
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[part] * powers(_BASE, len(part))[:-1])])
+        back = powers(_INVERSE, len(part))[: len(part) - WINDOW + 1]
+        found.append(_mixed((total[WINDOW:] - total[:-WINDOW]) * back + np.uint64(1)))
+    return np.concatenate(found)
+
+
 def contents(texts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The content hashes of segments laid end to end, as ``segments`` gives them."""
     places = _ranges(np.zeros(len(sizes), np.int64), sizes)
@@ -170,6 +186,11 @@ def _from_short(data: bytes) -> np.ndarray:
     return out.view("<u8")[:, 0]
 
 
+def _parted(table: pa.Table, column: str) -> tuple[pa.Table, pa.Table]:
+    """The rows with a value in the column, and those without."""
+    return table.filter(pc.is_valid(table.column(column))), table.filter(pc.is_null(table.column(column)))
+
+
 def _texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes, offsets and ids of a slice in a fixed order."""
     data, offsets = flat_bytes(table.column("text").combine_chunks())
@@ -184,36 +205,50 @@ def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     sliced = docs.withColumn("slice", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(slices)))
 
     def report(keys: tuple, table: pa.Table) -> pa.Table:
-        """The hashes of a slice, and which of them occur in two of its documents."""
+        """The hashes of a slice; for each, how often 128 bytes of different segments double, and if two documents hold it."""
         data, offsets, _ = _texts(table)
-        starts, _, hashes, _ = segments(data, offsets)
-        order = np.argsort(hashes, kind="stable")
+        starts, windows, hashes, content = segments(data, offsets)
+        order = np.lexsort((content, hashes))
         doc = np.searchsorted(offsets, starts[order], "right")
         unique, firsts = np.unique(hashes[order], return_index=True)
-        several = np.minimum.reduceat(doc, firsts) != np.maximum.reduceat(doc, firsts) if len(firsts) else firsts > 0
+        notes = np.zeros(len(firsts), np.uint8)
+        if len(firsts):
+            sizes = np.where(np.diff(content[order], prepend=~content[order[:1]]) != 0, windows[order] + WINDOW - 1, 0)
+            doublings = np.ceil(np.log2(np.maximum(128, np.add.reduceat(sizes, firsts)) / 128)).astype(np.uint8)
+            notes = 2 * doublings + (np.minimum.reduceat(doc, firsts) != np.maximum.reduceat(doc, firsts))
         return _rows(
-            ["bucket", "slice", "hashes", "several"],
-            [(b, keys[0].as_py(), _short(unique[k]), several[k].tobytes()) for b, k in _by_bucket(unique, buckets)],
+            ["bucket", "slice", "hashes", "notes"],
+            [(b, keys[0].as_py(), _short(unique[k]), notes[k].tobytes()) for b, k in _by_bucket(unique, buckets)],
         )
 
     def shared(table: pa.Table) -> pa.Table:
-        """The hashes of a bucket that occur in more than one document, for each slice that holds them."""
+        """The hashes of a bucket that occur in more than one document and if they are crowded, for each slice that holds them."""
         own = [_from_short(x) for x in table.column("hashes").to_pylist()]
-        several = np.concatenate([np.frombuffer(x, bool) for x in table.column("several").to_pylist()])
+        notes = np.concatenate([np.frombuffer(x, np.uint8) for x in table.column("notes").to_pylist()])
         _, which, counts = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
-        counts += np.bincount(which, several, len(counts)).astype(np.int64)
-        keep = np.split(counts[which] > 1, np.cumsum([len(x) for x in own])[:-1])
-        rows = [(s, _short(x[k] << np.uint64(24))) for s, x, k in zip(table.column("slice").to_pylist(), own, keep) if k.any()]
-        return _rows(["slice", "hashes"], rows)
+        counts += np.bincount(which, notes % 2, len(counts)).astype(np.int64)
+        crowded = np.bincount(which, 128 * 2.0 ** (notes // 2), len(counts)) > CROWD
+        borders = np.cumsum([len(x) for x in own])[:-1]
+        parts = zip(table.column("slice").to_pylist(), own, np.split(counts[which] > 1, borders), np.split(crowded[which], borders))
+        rows = [(s, _short(x[k] << np.uint64(24)), c[k].tobytes()) for s, x, k, c in parts if k.any()]
+        return _rows(["slice", "hashes", "crowded"], rows)
 
     def gather(left: pa.Table, right: pa.Table) -> pa.Table:
-        """The segments of a slice under shared hashes, each once with its smallest id."""
+        """The segments of a slice under shared hashes, each once with its smallest id.
+
+        Under crowded hashes, the content hashes of their windows instead, with the smallest and the largest id.
+        """
         names = ["bucket", "slice", "hashes", "sizes", "ids", "texts"]
         if not right.num_rows or not left.num_rows:
             return _rows(names, [])
         data, offsets, ids = _texts(left)
         starts, windows, hashes, content = segments(data, offsets)
-        wanted = np.isin(hashes >> np.uint64(24), np.concatenate([_from_short(x) for x in right.column("hashes").to_pylist()]))
+        shared_hashes = np.concatenate([_from_short(x) for x in right.column("hashes").to_pylist()])
+        crowded = np.concatenate([np.frombuffer(x, bool) for x in right.column("crowded").to_pylist()])
+        single = np.isin(hashes >> np.uint64(24), shared_hashes[crowded])
+        places = _ranges(starts[single], windows[single])
+        place_owners = np.repeat(ids[np.searchsorted(offsets, starts[single], "right") - 1], windows[single])
+        wanted = np.isin(hashes >> np.uint64(24), shared_hashes[~crowded])
         starts, windows, hashes, content = (x[wanted] for x in (starts, windows, hashes, content))
         owners = ids[np.searchsorted(offsets, starts, "right") - 1]
         order = np.lexsort((owners, content))
@@ -224,10 +259,33 @@ def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
             k = order[k]
             text = data[_ranges(starts[k], sizes[k])]
             rows.append((bucket, left.column("slice")[0].as_py(), _short(hashes[k]), *map(_packed, (sizes[k], owners[k], text))))
+        if len(places):
+            found = window_contents(data)[places]
+            order = np.lexsort((place_owners, found))
+            unique, firsts = np.unique(found[order], return_index=True)
+            low, high = place_owners[order[firsts]], place_owners[order[np.append(firsts[1:], len(order)) - 1]]
+            for bucket, k in _by_bucket(unique, buckets):
+                rows.append((bucket, left.column("slice")[0].as_py(), unique[k].tobytes(), None, _packed(np.append(low[k], high[k])), None))
         return _rows(names, rows)
 
+    def count(table: pa.Table) -> list[tuple]:
+        """The smallest id of each single window, for each slice that holds it under a larger one."""
+        own = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
+        low, high = (np.concatenate(x) for x in zip(*(np.split(x, 2) for x in _unpacked(table.column("ids"), np.int64))))
+        unique, which = np.unique(np.concatenate(own), return_inverse=True)
+        least = np.full(len(unique), _LAST)
+        np.minimum.at(least, which, low)
+        borders = np.cumsum([len(x) for x in own])[:-1]
+        parts = zip(table.column("slice").to_pylist(), own, np.split(least[which], borders), np.split(least[which] < high, borders))
+        return [(s, x[k].tobytes(), None, _packed(x_least[k])) for s, x, x_least, k in parts if k.any()]
+
     def compare(table: pa.Table) -> pa.Table:
         """The smallest id of every window of a bucket's segments, for each slice that holds them."""
+        names = ["slice", "content", "windows", "least"]
+        table, single = _parted(table, "texts")
+        rows = count(single) if single.num_rows else []
+        if not table.num_rows:
+            return _rows(names, rows)
         hashes = np.concatenate([_from_short(x) for x in table.column("hashes").to_pylist()])
         sizes = _unpacked(table.column("sizes"), np.int64)
         text = np.concatenate(_unpacked(table.column("texts"), np.uint8))
@@ -248,17 +306,30 @@ def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                 text[_ranges(text_starts[once[several]], sizes_there)], sizes_there, all_ids[once[several]]
             )
         firsts = np.cumsum(windows) - windows
-        rows = []
         for s, c in zip(table.column("slice").to_pylist(), content):
             at = np.searchsorted(known, c)
             rows.append((s, c.tobytes(), _packed(windows[at]), _packed(least[_ranges(firsts[at], windows[at])])))
-        return _rows(["slice", "content", "windows", "least"], rows)
+        return _rows(names, rows)
 
     def mark(left: pa.Table, right: pa.Table) -> pa.Table:
         """The removed bytes of each document of a slice."""
         names = ["doc_id", "text", "removed"]
         data, offsets, ids = _texts(left)
         covered = np.zeros(len(data) + 1, np.int32)
+        right, single = _parted(right, "windows")
+        if single.num_rows:
+            known = np.frombuffer(b"".join(single.column("content").to_pylist()), np.uint64)
+            order = np.argsort(known)
+            known, least = known[order], np.concatenate(_unpacked(single.column("least"), np.int64))[order]
+            content = window_contents(data)
+            likely = np.zeros(1 << 20, bool)  # most windows end at this look-up
+            likely[known >> np.uint64(44)] = True
+            places = np.flatnonzero(likely[content >> np.uint64(44)])
+            at = np.minimum(np.searchsorted(known, content[places]), len(known) - 1)
+            doc = np.searchsorted(offsets, places, "right")
+            places = places[(known[at] == content[places]) & (places + WINDOW <= offsets[doc]) & (least[at] < ids[doc - 1])]
+            np.add.at(covered, places, 1)
+            np.add.at(covered, places + WINDOW, -1)
         if right.num_rows:
             starts, windows, _, content = segments(data, offsets)
             known = np.frombuffer(b"".join(right.column("content").to_pylist()), np.uint64)
@@ -277,8 +348,8 @@ def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         return pa.table([left.column("doc_id"), left.column("text"), pa.array(marks, pa.binary())], names)
 
     by_slice = sliced.groupBy("slice")
-    reports = by_slice.applyInArrow(report, "bucket long, slice long, hashes binary, several binary")
-    replies = reports.groupBy("bucket").applyInArrow(shared, "slice long, hashes binary")
+    reports = by_slice.applyInArrow(report, "bucket long, slice long, hashes binary, notes binary")
+    replies = reports.groupBy("bucket").applyInArrow(shared, "slice long, hashes binary, crowded binary")
     gathered = by_slice.cogroup(replies.groupBy("slice")).applyInArrow(
         gather, "bucket long, slice long, hashes binary, sizes binary, ids binary, texts binary"
     )

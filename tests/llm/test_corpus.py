@@ -79,6 +79,29 @@ def test_suffix_dedup_removes_exactly_the_bytes_seen_before(docs, texts, empty):
     assert suffix_dedup.removed_bytes(empty).count() == 0
 
 
+def test_a_passage_in_many_documents_is_not_compared_in_one_place(spark, monkeypatch):
+    shared, smallest_ids = words(40, 1), suffix_dedup.smallest_ids
+
+    def limited(texts, sizes, ids):
+        assert len(texts) < 20_000
+        return smallest_ids(texts, sizes, ids)
+
+    monkeypatch.setattr(suffix_dedup, "smallest_ids", limited)
+    monkeypatch.setattr(suffix_dedup, "CROWD", 10_000, raising=False)
+    texts = {k: f"{words(12, 1000 + k)} {shared} {words(12, 5000 + k // 2)}" for k in range(1500)}
+    first: dict[bytes, int] = {}
+    for k, text in texts.items():
+        for place in range(len(text.encode()) - 49):
+            first.setdefault(text.encode()[place : place + 50], k)
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for row in suffix_dedup.removed_bytes(rows).collect():
+        expected = bytearray(len(row["text"]))
+        for place in range(len(expected) - 49):
+            if first[bytes(row["text"][place : place + 50])] < row["doc_id"]:
+                expected[place : place + 50] = b"\1" * 50
+        assert row["removed"] == expected
+
+
 def test_chunks_catch_a_moved_passage_and_leave_the_first_copy(docs, texts, empty):
     found = {row["doc_id"]: row for row in chunk_dedup.drop_repeated_chunks(docs).collect()}
     assert found[1]["text"] == texts[1] and found[3]["text"] == texts[3]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcost.llm.quality_rules import RULES, measure
+from shiftcost.llm.quality_rules import KINDS, RULES, measure
 from shiftcost.llm.texts import flat_bytes, slices
 from shiftcost.llm.weak_labels import fit_votes
 from shiftcost.sources.store import materialize
@@ -88,7 +88,7 @@ def fit_classifier(docs: DataFrame, text: str = "text") -> Scorer:
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column("quality")], ["features", "quality"])
 
     votes = materialize(measure(docs.select(F.col(text).alias("text"))).select(*RULES), "quality_votes")
-    model = fit_votes(votes, RULES)
+    model = fit_votes(votes, KINDS)
     share = min(1.0, TRAINING_ROWS / max(1, votes.count()))
     labelled = measure(docs.select(F.col(text).alias("text")).sample(share, seed=5)).select("doc.text", model.posterior().alias("quality"))
     sample = labelled.mapInArrow(run, "features binary, quality double").collect()

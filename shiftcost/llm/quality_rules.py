@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from shiftcost.llm.weak_labels import VoteModel, fit_votes
 from shiftcost.sources.store import materialize
 
-RULES = ["vote_symbols", "vote_repeats", "vote_lines", "vote_length", "vote_marks", "vote_capitals"]
+RULES = [
+    "vote_symbols", "vote_repeats", "vote_lines", "vote_length", "vote_marks", "vote_capitals", "vote_small_words", "vote_vocabulary"
+]
+#: The rules that watch for debris of markup, repetition, shouting, and strings that are no words.
+KINDS = [
+    ("vote_symbols", "vote_small_words"),
+    ("vote_repeats", "vote_lines", "vote_vocabulary"),
+    ("vote_marks", "vote_capitals"),
+    ("vote_length", "vote_small_words"),
+]
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 # Hashes of 3-word windows are sorted with the window's place in their low bits,
@@ -39,6 +48,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size(F.split(t, r"[#*$%&|<>]", -1)) - 1).cast("long").alias("n_symbols"),
         (F.size(F.split(t, "!", -1)) - 1).alias("n_marks"),
         (F.size(F.split(t, "[A-Z]", -1)) - 1).alias("n_capitals"),
+        (F.size(F.split(t, r"(?<![^ \t-\r])\p{L}{1,3}+[.,;:]?+(?![^ \t-\r])", -1)) - 1).alias("n_small_words"),
     )
     counted = lines.select(
         "doc",
@@ -46,12 +56,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols",
         "n_marks",
         "n_capitals",
+        "n_small_words",
         F.size("words").cast("long").alias("n_words"),
+        F.size(F.array_distinct("words")).alias("n_distinct_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
     )
-    kept = ["doc", "n_symbols", "n_marks", "n_capitals", "n_words", "word_chars", "n_lines", "n_dup_lines"]
+    kept = ["doc", "n_symbols", "n_marks", "n_capitals", "n_words", "n_small_words", "n_distinct_words", "word_chars", "n_lines", "n_dup_lines"]
     hashed = counted.select(
         *kept,
         F.expr(f"CASE WHEN n_words >= 3 THEN {_WINDOWS} ELSE array() END").alias("hashes"),
@@ -73,6 +85,8 @@ def _votes() -> dict[str, Column]:
 
     symbols, repeats, lines = share("n_symbols", "n_words"), share("n_repeat_words", "n_words"), share("n_dup_lines", "n_lines")
     length, marks, capitals = share("word_chars", "n_words"), share("n_marks", "n_words"), share("n_capitals", "word_chars")
+    small = share("n_small_words", "n_words")  # sentences of most languages need them; lists and glued symbols have none
+    vocabulary = F.try_divide(F.col("n_distinct_words"), F.sqrt("n_words"))  # differs little between short and long texts
     return {
         "vote_symbols": vote(symbols > 0.1, symbols < 0.02),
         "vote_repeats": vote(repeats > 0.5, repeats < 0.1),
@@ -80,6 +94,8 @@ def _votes() -> dict[str, Column]:
         "vote_length": vote((length < 2.5) | (length > 14), length.between(3, 10)),
         "vote_marks": vote(marks > 0.3, marks < 0.1),
         "vote_capitals": vote(capitals > 0.4, capitals < 0.2),
+        "vote_small_words": vote((small < 0.05) | (small > 0.8), small.between(0.1, 0.7)),
+        "vote_vocabulary": vote((vocabulary < 3) & (F.col("n_words") >= 25), vocabulary > 5),
     }
 
 
@@ -98,7 +114,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
     pushed through all the steps that compute it, repeating them many times.
     """
     measured = materialize(measure(docs), "measured_documents")
-    return judge(measured, fit_votes(measured, RULES)).where("kept").select("doc.*")
+    return judge(measured, fit_votes(measured, KINDS)).where("kept").select("doc.*")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +123,5 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = materialize(
         measure(docs).withColumn("doc", F.struct("doc.doc_id")), "quality_measures"
     )
-    judged = judge(measured, fit_votes(measured, RULES))
+    judged = judge(measured, fit_votes(measured, KINDS))
     return judged.select("doc.doc_id", *MEASURES, "base_failed", "kept", "quality", *RULES)

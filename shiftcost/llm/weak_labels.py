@@ -1,9 +1,10 @@
 """Weak supervision: rules vote good (1), bad (-1) or abstain (0), and expectation-maximisation weighs the votes.
 
 Bad rows differ in kind: one is full of symbols, another repeats itself.  The
-model therefore has one class of good rows and, for each rule, one class of
-rows that are bad in that rule's way, and estimates how often every rule votes
-"bad" in every class.  Rows count only through their vote pattern, so Spark
+model therefore has one class of good rows and one class for each kind of bad
+rows, and estimates how often every rule votes "bad" in every class.  Two or
+more rules watch for each kind, so that it shows by their agreement; a rule that
+alarms alone on many rows is taken to err on them.  Rows count only through their vote pattern, so Spark
 counts the patterns over all rows and the estimation works on at most 3^rules
 counts, whatever the size of the table.
 """
@@ -43,32 +44,36 @@ class VoteModel:
         return classes[0] / sum(classes[1:], classes[0])
 
 
-def fit_votes(votes: DataFrame, rules: list[str], rounds: int = 50) -> VoteModel:
+def fit_votes(votes: DataFrame, kinds: list[tuple[str, ...]], rounds: int = 50) -> VoteModel:
     """Estimate the rules' accuracies from how they agree on all rows of ``votes``.
 
-    Starts with every row that has a bad vote in the classes of the rules that
-    cast them.  The pseudo-counts stand for a rule that alarms on 0.1 % of good
-    rows and on 90 % of the rows that are bad in its way; an empty table gives
-    exactly that model.  For good rows they weigh three times the data: votes
-    alone cannot tell a kind of bad rows that only one rule sees from good rows
-    on which that rule errs.
+    ``kinds`` names the rules that watch for each kind of bad rows.  Starts with
+    the rows on which two rules of a kind alarm in the class of that kind, and
+    with all others in the class of good rows.  The pseudo-counts stand for a rule
+    that alarms on 1 % of good rows and on 99 % of the rows of its kinds: where
+    votes cannot tell if one rule errs or the others missed a bad row, the row
+    counts as good.  They are the same at every size, so the data outweigh them as
+    they grow, and an empty table gives exactly that model.  A rule alarms on at least half of the
+    rows of its kinds: otherwise rows on which one rule errs could form a kind.
     """
+    rules = list(dict.fromkeys(rule for kind in kinds for rule in kind))
     counted = votes.groupBy(*rules).agg(F.count("*").alias("n_rows_of_pattern")).collect()
     patterns = {tuple(row[r] for r in rules): row["n_rows_of_pattern"] for row in counted}
-    classes = range(len(rules) + 1)
+    classes = range(len(kinds) + 1)
     member = {}
     for p in patterns:
-        bad = [k + 1 for k, vote in enumerate(p) if vote < 0]
+        alarmed = {rule for rule, vote in zip(rules, p) if vote < 0}
+        bad = [k + 1 for k, kind in enumerate(kinds) if len(alarmed.intersection(kind)) > 1]
         member[p] = [float(not bad) if c == 0 else (c in bad) / max(1, len(bad)) for c in classes]
     for _ in range(max(1, rounds)):
-        rows = [sum(n * member[p][c] for p, n in patterns.items()) + (9 if c == 0 else 1 / len(rules)) for c in classes]
+        rows = [sum(n * member[p][c] for p, n in patterns.items()) + (9 if c == 0 else 1 / len(kinds)) for c in classes]
         alarms = {}
         for k, rule in enumerate(rules):
-            expected = [0.001 if c == 0 else 0.9 if c == k + 1 else 0.1 for c in classes]
+            own = [c > 0 and rule in kinds[c - 1] for c in classes]
+            expected = [0.01 if c == 0 else 0.99 if own[c] else 0.1 for c in classes]
             voted = [sum(n * member[p][c] for p, n in patterns.items() if p[k]) for c in classes]
             bad = [sum(n * member[p][c] for p, n in patterns.items() if p[k] < 0) for c in classes]
-            weights = [3 * v + 10 if c == 0 else 10 for c, v in enumerate(voted)]
-            alarms[rule] = [(b + w * e) / (v + w) for b, v, e, w in zip(bad, voted, expected, weights)]
+            alarms[rule] = [max(0.5 * o, (b + 10 * e) / (v + 10)) for b, v, e, o in zip(bad, voted, expected, own)]
         model = VoteModel([r / sum(rows) for r in rows], alarms)
         for p in patterns:
             joint = model.likelihoods(p)

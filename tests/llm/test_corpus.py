@@ -23,6 +23,7 @@ from shiftcost.llm import (
     warc,
 )
 from shiftcost.llm.components import connected_components
+from shiftcost.llm.weak_labels import fit_votes
 
 DOCS = "doc_id long, text string, n_words string, quality int"
 
@@ -163,6 +164,22 @@ def test_quality_rules_reject_each_kind_of_junk(spark, empty):
     assert quality_rules.keep_good(empty).count() == 0
 
 
+@pytest.mark.parametrize("n_odd", [10, 50, 200])
+def test_one_rule_alone_does_not_reject_a_document(spark, n_odd):
+    votes = [(1,) * 8] * (900 - n_odd) + [(-1, *(1,) * 7)] * n_odd + [(-1, 1, 1, 1, 1, 1, -1, 1)] * 100
+    rows = spark.createDataFrame(votes, ", ".join(f"{rule} int" for rule in quality_rules.RULES))
+    model = fit_votes(rows, quality_rules.KINDS)
+    quality = {tuple(row)[:-1]: row["quality"] for row in rows.distinct().withColumn("quality", model.posterior()).collect()}
+    assert quality[votes[0]] > 0.9 and quality[votes[900 - n_odd]] > 0.5 and quality[votes[-1]] < 0.1
+
+
+def test_clean_tables_are_kept(spark):
+    plain = [(k, words(90, k), "x", 1) for k in range(95)]
+    tables = [(100 + k, words(90, 100 + k).replace(" ", " | ", 40), "x", 1) for k in range(5)]
+    kept = quality_rules.keep_good(spark.createDataFrame([*plain, *tables], DOCS))
+    assert kept.count() == 100
+
+
 def test_classifier_agrees_with_labels_it_has_not_seen(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "labels.parquet")).select("doc_id", "quality").toPandas()

@@ -46,8 +46,10 @@ LICENSES = [
     ("mit", "expat", r"expat licen[cs]e"),
     ("bsd-4-clause", "bsd", r"(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)"),
     ("bsd-3-clause", "bsd", r"(?:bsd (?:3|three) clause|(?:3|three) clause bsd|new bsd|revised bsd|modified bsd)"),
-    ("bsd-2-clause", "bsd", r"(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd)"),
-    ("0bsd", "bsd", r"(?:0bsd|zero clause bsd)"),
+    ("bsd-2-clause", "bsd", r"(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)"),
+    ("bsd-2-clause", "freebsd", r"freebsd"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("0bsd", "bsd", r"zero clause bsd"),
     ("bsd", "bsd", r"bsd(?: style)? licen[cs]e"),
     ("mpl-2", "mozilla", r"mozilla public licen[cs]e(?: version| v)? 2(?: 0)?"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[cs]e(?: version| v)? 1 1"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -199,6 +200,32 @@ def test_license_scan_places_and_suppression(docs, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def matches(tree) -> list[str]:
+    """Texts that a parsed pattern matches: each alternative once, optional parts with and without."""
+    out = [""]
+    for kind, value in tree:
+        match str(kind):
+            case "LITERAL":
+                parts = [chr(value)]
+            case "IN":
+                parts = [chr(code) for _, code in value]
+            case "BRANCH":
+                parts = [text for branch in value[1] for text in matches(branch)]
+            case "SUBPATTERN":
+                parts = matches(value[3])
+            case "MAX_REPEAT":
+                parts = ["", *matches(value[2])]
+        out = [a + b for a in out for b in parts]
+    return out
+
+
+def test_each_license_name_is_found_when_it_stands_alone(spark):
+    names = [text for _, _, name in licenses.LICENSES for text in matches(re._parser.parse(name))]
+    rows = spark.createDataFrame([(name,) for name in [*names, "SPDX-License-Identifier: 0BSD"]], "text string")
+    found = licenses.scan_licenses(rows, key="text").where("labels = ''")
+    assert [row["doc_id"] for row in found.collect()] == []
+
+
 def test_archives_return_every_page(spark, tmp_path):
     page = "<p>" + words(40, 10) + "</p>\r\n\r\n"
     rows = [(1, "http://b.example/x y", page), (2, None, page), (3, "http://a.b.example/", "short"), (4, "http://b.example/", "short"), (5, "u", None)]

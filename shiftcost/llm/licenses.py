@@ -2,9 +2,9 @@
 
 A rule is a regular expression over the lower-case words of a text, joined by
 single spaces.  Rules run in order of priority, and only where the text holds
-their keyword.  What a rule matches is taken out before the next one runs, so
-a detection that lies within a stronger one ("gpl" within "licensed under the
-gpl version 3") is suppressed.
+their keyword.  A match that lies wholly within one of a stronger rule ("gpl 3"
+within "licensed under the gpl 3") is suppressed; matches that only overlap all
+count.
 
 Edge cases: a null or empty text has no words and no labels; rows with equal
 ids are scanned one by one; an empty table gives an empty result; only the id
@@ -155,27 +155,48 @@ def _phrase_columns() -> list[Column]:
 
 
 def _signatures() -> Column:
-    """Labels and best confidence over all rules; each rule sees the text without what stronger ones matched."""
+    """Labels and best confidence over all rules, without matches that lie within those of stronger rules."""
     rules = F.array(
         *(
             F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure"))
             for label, keyword, pattern, sure in signature_rules()
         )
     )
-    start = F.struct(
-        F.col("line").alias("line"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score")
-    )
+    no_spans = F.array().cast("array<struct<first:int,end:int>>")
+    start = F.struct(F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"), no_spans.alias("spans"))
+
+    def spans(pattern: Column) -> Column:
+        """First character and end of each match, from the lengths of the matches and of the text between them."""
+        between = F.transform(F.split(F.col("line"), pattern, -1), F.length)
+        lengths = F.transform(F.regexp_extract_all(F.col("line"), pattern, F.lit(0)), F.length)
+
+        def add(done: Column, pair: Column) -> Column:
+            first = done["end"] + pair["between"]
+            end = first + pair["length"]
+            span = F.struct(first.alias("first"), end.alias("end"))
+            return F.struct(end.alias("end"), F.concat(done["spans"], F.array(span)).alias("spans"))
+
+        pairs = F.zip_with(between, lengths, lambda x, y: F.struct(x.alias("between"), y.alias("length")))
+        matched = F.filter(pairs, lambda pair: pair["length"].isNotNull())  # the text after the last match has no pair
+        return F.aggregate(matched, F.struct(F.lit(0).alias("end"), no_spans.alias("spans")), add, lambda done: done["spans"])
 
     def scan(seen: Column, rule: Column) -> Column:
-        hit = seen["line"].contains(rule["keyword"]) & F.regexp_like(seen["line"], rule["pattern"])
-        return F.when(
-            hit,
-            F.struct(
-                F.regexp_replace(seen["line"], rule["pattern"], F.lit("-")).alias("line"),
-                F.array_union(seen["labels"], F.array(rule["label"])).alias("labels"),
-                F.greatest(seen["score"], rule["sure"]).alias("score"),
-            ),
-        ).otherwise(seen)
+        def within_stronger(span: Column) -> Column:
+            return F.exists(seen["spans"], lambda other: (other["first"] <= span["first"]) & (span["end"] <= other["end"]))
+
+        def add(new: Column) -> Column:
+            return F.when(
+                F.size(new) > 0,
+                F.struct(
+                    F.array_union(seen["labels"], F.array(rule["label"])).alias("labels"),
+                    F.greatest(seen["score"], rule["sure"]).alias("score"),
+                    F.concat(seen["spans"], new).alias("spans"),
+                ),
+            ).otherwise(seen)
+
+        hit = F.col("line").contains(rule["keyword"]) & F.regexp_like(F.col("line"), rule["pattern"])
+        new = F.filter(spans(rule["pattern"]), lambda span: ~within_stronger(span))
+        return F.when(hit, F.get(F.transform(F.array(new), add), F.lit(0))).otherwise(seen)
 
     return F.when(F.col("line").isNotNull(), F.aggregate(rules, start, scan))
 

@@ -200,6 +200,17 @@ def test_license_scan_places_and_suppression(docs, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_licenses_that_share_a_word_are_all_found(spark):
+    texts = {
+        "Licensed under the GPL, 3-clause BSD and ISC": "bsd-3-clause,gpl-3",
+        "Apache License, 2-clause BSD": "apache-2,bsd-2-clause",
+        "under the GNU Affero General Public License 3 or later": "agpl-3",
+        "CC BY-NC-SA, then CC BY-NC-SA and CC BY": "cc-by,cc-by-nc,cc-by-nc-sa",
+    }
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert {row["doc_id"]: row["labels"] for row in licenses.scan_licenses(rows, key="text").collect()} == texts
+
+
 def matches(tree) -> list[str]:
     """Texts that a parsed pattern matches: each alternative once, optional parts with and without."""
     out = [""]

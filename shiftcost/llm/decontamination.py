@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcost.llm.texts import flat_bytes, powers, slices
+from shiftcost.llm.texts import flat_bytes, numbered, powers, slices
 from shiftcost.sources.store import materialize
 
 WINDOW = 10
@@ -177,9 +177,10 @@ def find_passages(index: DataFrame, benchmark: DataFrame, key: str = "item_id",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark window."""
-    index = materialize(build_index(docs), "word_index")
-    found = materialize(find_passages(index, benchmark).where("n_hit > 0").select("doc_id"), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    index = materialize(build_index(rows.select("row", "doc.text"), "row"), "word_index")
+    found = find_passages(index, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("row"))
+    return rows.join(materialize(found, "contaminated"), "row", "left_anti").select("doc.*")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

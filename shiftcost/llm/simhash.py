@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcost.llm.components import connected_components
-from shiftcost.llm.texts import slices
+from shiftcost.llm.texts import numbered, slices
 from shiftcost.sources.store import materialize
 
 BITS = 64
@@ -49,15 +49,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * set_bits > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every document."""
+def with_fingerprints(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every row of ``doc_id`` and ``text``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             bits = np.array([fingerprint(t) for t in batch.column("text").to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
 
-    return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id long, bits long")
+    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, bits long")
 
 
 def covering_masks(distance: int = DISTANCE) -> list[int]:
@@ -93,7 +93,11 @@ def near_links(prints: DataFrame) -> DataFrame:
 
 def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``fingerprint`` (hexadecimal) and ``component_id``, the smallest id among all linked documents."""
-    prints = materialize(with_fingerprints(docs, key, text), "fingerprints")
+    return _groups(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")))
+
+
+def _groups(docs: DataFrame) -> DataFrame:
+    prints = materialize(with_fingerprints(docs), "fingerprints")
     distinct = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
     roots = connected_components(near_links(distinct))
     rooted = distinct.join(roots, distinct.bits == roots.node, "left").select(
@@ -108,9 +112,12 @@ def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    repeats = simhash_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(materialize(repeats, "near_duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: that with the smallest id, or the first of several; null ids come last."""
+    rows = numbered(docs)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").cast("long").alias("id"), "row")
+    groups = _groups(rows.select(place.alias("doc_id"), "doc.text"))
+    repeats = groups.where("doc_id.row <> component_id.row").select("doc_id.row")
+    return rows.join(materialize(repeats, "near_duplicates"), "row", "left_anti").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

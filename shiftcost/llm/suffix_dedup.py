@@ -39,6 +39,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from shiftcost.llm.texts import flat_bytes, powers
 
@@ -197,11 +198,16 @@ def _texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, offsets, table.column("doc_id").fill_null(_LAST).to_numpy()
 
 
-def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``text`` (binary) and ``removed`` (binary, one 0 or 1 per byte) of every document."""
+def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text", others: list[str] | None = None) -> DataFrame:
+    """``doc_id``, ``text`` (binary) and ``removed`` (binary, one 0 or 1 per byte) of every document.
+
+    The columns named in ``others`` come along in the struct ``others``.
+    """
     n_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     slices, buckets = n_bytes // SLICE + 1, n_bytes // SLICE + 1
-    docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    carried = [F.struct(*(F.col(f"`{name}`") for name in others)).alias("others")] if others else []
+    docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"), *carried)
+    result = StructType([*docs.schema.fields, StructField("removed", BinaryType())])
     sliced = docs.withColumn("slice", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(slices)))
 
     def report(keys: tuple, table: pa.Table) -> pa.Table:
@@ -313,7 +319,6 @@ def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     def mark(left: pa.Table, right: pa.Table) -> pa.Table:
         """The removed bytes of each document of a slice."""
-        names = ["doc_id", "text", "removed"]
         data, offsets, ids = _texts(left)
         covered = np.zeros(len(data) + 1, np.int32)
         right, single = _parted(right, "windows")
@@ -345,7 +350,7 @@ def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
             np.add.at(covered, places + WINDOW, -1)
         removed = (np.cumsum(covered)[:-1] > 0).astype(np.uint8)
         marks = [removed[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-        return pa.table([left.column("doc_id"), left.column("text"), pa.array(marks, pa.binary())], names)
+        return pa.table([*(left.column(name) for name in result.names[:-1]), pa.array(marks, pa.binary())], result.names)
 
     by_slice = sliced.groupBy("slice")
     reports = by_slice.applyInArrow(report, "bucket long, slice long, hashes binary, notes binary")
@@ -354,7 +359,7 @@ def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         gather, "bucket long, slice long, hashes binary, sizes binary, ids binary, texts binary"
     )
     answers = gathered.groupBy("bucket").applyInArrow(compare, "slice long, content binary, windows binary, least binary")
-    return by_slice.cogroup(answers.groupBy("slice")).applyInArrow(mark, "doc_id long, text binary, removed binary")
+    return by_slice.cogroup(answers.groupBy("slice")).applyInArrow(mark, result)
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -366,12 +371,12 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                 np.frombuffer(t or b"", np.uint8)[np.frombuffer(r, np.uint8) == 0].tobytes().decode("utf-8", "ignore")
                 for t, r in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist())
             ]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "left_text"])
+            yield pa.RecordBatch.from_arrays([batch.column("others"), pa.array(texts, pa.string())], ["others", "left_text"])
 
-    left = removed_bytes(docs).mapInArrow(run, "doc_id long, left_text string")
-    others = docs.drop("text", "n_chars")
-    joined = others.join(left, "doc_id").where("left_text <> ''")
-    return joined.withColumns({"text": F.col("left_text"), "n_chars": F.length("left_text").cast("long")}).select(docs.columns)
+    marked = removed_bytes(docs, others=[name for name in docs.columns if name not in ("text", "n_chars")])
+    left = marked.mapInArrow(run, StructType([marked.schema["others"], StructField("left_text", StringType())])).where("left_text <> ''")
+    new = {"text": F.col("left_text"), "n_chars": F.length("left_text").cast("long")}
+    return left.select(*(new.get(name, F.col(f"others.`{name}`")).alias(name) for name in docs.columns))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shiftcost.sources.store import materialize
 
 SLICE_BYTES = 4 << 20
 KEPT_POWERS = (1 << 20) + 64  # workers live on, and what they keep adds up
@@ -34,6 +38,14 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, most: int = SLICE_BYTES
             first = end
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``doc`` (the input row) and ``row``, its own number: ids can be null or occur twice.
+
+    Written once, as the numbers could differ each time they are computed.
+    """
+    return materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered_documents")
+
+
 def powers(base: int, n: int, known: dict[int, np.ndarray] = {}) -> np.ndarray:
     """The powers 0 to n of ``base`` modulo 2^64; those of usual lengths are computed once."""
     if n < len(known.get(base, ())):

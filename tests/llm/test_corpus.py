@@ -131,6 +131,18 @@ def test_simhash_finds_every_pair_within_two_bits(spark, docs, texts, empty):
     assert simhash.simhash_groups(empty).count() == 0
 
 
+def test_null_and_repeated_ids_lose_and_double_no_rows(spark):
+    a, b, c, d, e = (words(80, 50 + k) for k in range(5))
+    rows = [(None, a, "a", 1), (None, b, "b", 2), (7, c, "c", 3), (7, d, "d", 4), (8, e, "e", 5)]
+    unique = spark.createDataFrame(rows, DOCS)
+    assert sorted(suffix_dedup.drop_repeated_passages(unique).collect(), key=lambda row: row["quality"]) == rows
+    copied = spark.createDataFrame([*rows, (None, a, "a", 1), (7, c, "c", 3), (None, e, "e", 6)], DOCS)
+    assert sorted(simhash.keep_first(copied).collect(), key=lambda row: row["quality"]) == rows
+    benchmark = spark.createDataFrame([("x", a), ("y", c)], "item_id string, text string")
+    kept = decontamination.drop_contaminated(unique, benchmark).collect()
+    assert sorted(kept, key=lambda row: row["quality"]) == [rows[1], rows[3], rows[4]]
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 99)], "a long, b long")
     assert {row["root"] for row in connected_components(links).collect()} == {0, 99}

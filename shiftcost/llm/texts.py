@@ -15,6 +15,14 @@ SLICE_BYTES = 4 << 20
 KEPT_POWERS = (1 << 20) + 64  # workers live on, and what they keep adds up
 
 
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+
+
+def lower_ascii(text: str) -> str:
+    """The text with A to Z in lower case; other letters stay as they are."""
+    return text.encode("utf-8", "surrogatepass").translate(_LOWER).decode("utf-8", "surrogatepass")
+
+
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a string column in one byte array, and the offsets of each text (null: empty)."""
     column = column.cast(pa.large_binary()).fill_null(b"")

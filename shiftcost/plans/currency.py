@@ -15,7 +15,7 @@ from shiftcost.plans.sql_common import FACT_FULL, rate_sql
 from shiftcost.sources import store
 from shiftcost.sources.tables import read_employees, read_timesheets
 
-_CURRENT_CTE = """
+CURRENT_CTE = """
 cur AS (
   SELECT timesheet_id, employee_id, date, checkin, checkout, received_at FROM (
     SELECT *, row_number() OVER (PARTITION BY timesheet_id
@@ -44,7 +44,7 @@ def timesheet_current_upsert(spark: SparkSession, data_dir: str, store_dir: str
 
 
 TIMESHEET_CURRENT_UPSERT_SQL = f"""
-WITH {_CURRENT_CTE.strip()}
+WITH {CURRENT_CTE.strip()}
 SELECT * FROM cur
 """
 
@@ -57,7 +57,7 @@ def full_refresh_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FULL_REFRESH_CURRENT_SQL = f"""
-WITH {_CURRENT_CTE.strip()},
+WITH {CURRENT_CTE.strip()},
 {FACT_FULL.replace("FROM timesheets t", "FROM cur t")},
 f AS (SELECT strftime(date, '%Y-%m') AS year_month, * FROM fact_full
       WHERE date IS NOT NULL AND branch_id IS NOT NULL),

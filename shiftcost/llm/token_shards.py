@@ -2,7 +2,8 @@
 
 Documents are encoded in the order of their ids.  About ``SHARD_IDS`` ids make a
 shard, which is compressed by Re-Pair: the most frequent pairs of neighbours
-become new symbols, again and again, while this shortens the shard.  A shard
+become new symbols, again and again, until no pair is frequent enough to save
+the bytes that its rule takes.  A shard
 stores its rules (two symbols each), the remaining sequence, and how many ids
 lie before each of its documents.  With the expansion lengths of the symbols,
 any range of ids is decoded without the rest.
@@ -19,21 +20,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftcost.llm.texts import flat_bytes, slices
+from shiftcost.llm.texts import flat_bytes, in_small_batches, slices
 from shiftcost.sources.store import materialize
 
 END_ID = 2
 SHARD_IDS = 1 << 20
-SYMBOLS = 1 << 16
-LEAST_PAIRS = 16
-ROUNDS = 8
+RULE_BYTES = 16
 KNOWN_WORDS = 100_000
 WORDS_AT_ONCE = 500
 CELLS = 1 << 18  # as many as 18 bits number
@@ -108,22 +108,48 @@ class Encoder:
         return np.insert(ids, borders[1:], END_ID), np.diff(borders) + 1
 
 
+@cache
+def encoder_of(definition: str) -> Encoder:
+    """The encoder of a worker process, which lives on from task to task; Spark runs the tasks in parallel, not the tokenizer."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Encoder(definition)
+
+
 def _cells(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs * np.uint32(0x9E3779B1)) >> np.uint32(14)).view(np.int32)
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int32)
+
+
+def _width(symbols: int) -> int:
+    """Bytes of a stored symbol."""
+    return 2 if symbols <= 1 << 16 else 3 if symbols <= 1 << 24 else 4
+
+
+def pack(sequence: np.ndarray, symbols: int) -> bytes:
+    return sequence.astype("<u4").view(np.uint8).reshape(-1, 4)[:, : _width(symbols)].tobytes()
+
+
+def unpack(sequence: bytes, symbols: int) -> np.ndarray:
+    stored = np.frombuffer(sequence, np.uint8).reshape(-1, _width(symbols))
+    return np.pad(stored, ((0, 0), (0, 4 - _width(symbols)))).view("<u4").ravel()
 
 
 def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rules (pairs of symbols, numbered from ``vocabulary``) and the sequence left."""
+    """Rules (pairs of symbols, numbered from ``vocabulary``) and the sequence left.
+
+    All pairs that pay for a rule are replaced at once, the most frequent ones
+    first where they are in each other's way.
+    """
     sequence, rules = ids.astype(np.uint32), np.zeros((0, 2), np.uint32)
-    for _ in range(ROUNDS):
-        room = SYMBOLS - vocabulary - len(rules)
-        if len(sequence) < 2 or room <= 0:
-            break
-        pairs = sequence[:-1] << np.uint32(16) | sequence[1:]  # all symbols are below 2^16 here
+    while len(sequence) > 1:
+        least = -(-RULE_BYTES // _width(vocabulary + len(rules)))
+        pairs = sequence[:-1].astype(np.uint64) << np.uint64(32) | sequence[1:]
         cells = _cells(pairs)
-        often = np.bincount(cells, minlength=CELLS)[cells] >= LEAST_PAIRS
+        often = np.bincount(cells, minlength=CELLS)[cells] >= least
         unique, counts = np.unique(pairs[often], return_counts=True)
-        chosen = unique[np.argsort(-counts, kind="stable")[: min(room, int((counts >= LEAST_PAIRS).sum()))]]
+        chosen = unique[np.argsort(-counts, kind="stable")[: int((counts >= least).sum())]]
+        room = (1 << 16) - vocabulary - len(rules)
+        if 0 < room < len(chosen):
+            chosen = chosen[:room]  # the best pairs while symbols take two bytes; what still pays at three comes next
         holder = np.full(CELLS, -1, np.int32)
         holder[_cells(chosen)[::-1]] = np.arange(len(chosen), dtype=np.int32)[::-1]
         chosen = chosen[holder[_cells(chosen)] == np.arange(len(chosen))]  # of pairs that share a cell, the others wait a round
@@ -137,9 +163,9 @@ def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
         offset = np.arange(len(places)) - np.repeat(runs, np.diff(np.append(runs, len(places))))
         places, symbols = places[offset % 2 == 0], symbols[offset % 2 == 0]  # pairs that overlap: every other one
         sequence[places] = symbols
-        rules = np.concatenate([rules, np.stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)], 1)])
+        rules = np.concatenate([rules, np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)])
         sequence = np.delete(sequence, places + 1)
-    return rules, sequence.astype(np.uint16 if vocabulary < SYMBOLS else np.uint32)
+    return rules, sequence
 
 
 def expansion_lengths(rules: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -164,7 +190,7 @@ def expand(sequence: np.ndarray, rules: np.ndarray, vocabulary: int) -> np.ndarr
 def read_range(shard: dict, start: int, stop: int, vocabulary: int) -> np.ndarray:
     """The ids ``start`` to ``stop`` of a shard, from the symbols that cover them."""
     rules, lengths = np.frombuffer(shard["rules"], np.uint32).reshape(-1, 2), np.frombuffer(shard["lengths"], np.int64)
-    sequence = np.frombuffer(shard["sequence"], np.uint16 if vocabulary < SYMBOLS else np.uint32)
+    sequence = unpack(shard["sequence"], vocabulary + len(rules))
     ends = np.cumsum(np.concatenate([np.ones(vocabulary, np.int64), lengths])[sequence])
     low, high = np.searchsorted(ends, [start, stop - 1], "right")
     before = ends[low - 1] if low else 0
@@ -182,20 +208,21 @@ def write_shards(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     def shard(part: int, number: int, doc_ids: list, ids: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
         every, sizes = np.concatenate(ids), np.concatenate(sizes)
         rules, sequence = compress(every, vocabulary)
-        arrays = [np.cumsum(sizes) - sizes, rules, expansion_lengths(rules, vocabulary), sequence]
+        packed = pack(sequence, vocabulary + len(rules))
+        arrays = [np.cumsum(sizes) - sizes, rules, expansion_lengths(rules, vocabulary)]
         return pa.RecordBatch.from_arrays(
             [
                 pa.array([part], pa.int32()),
                 pa.array([number], pa.int32()),
                 pa.array([len(every)], pa.int64()),
                 pa.array([doc_ids], pa.list_(pa.int64())),
-                *(pa.array([x.tobytes()], pa.binary()) for x in arrays),
+                *(pa.array([x], pa.binary()) for x in (*(x.tobytes() for x in arrays), packed)),
             ],
             ["part", "number", "n_ids", "doc_ids", "firsts", "rules", "lengths", "sequence"],
         )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = Encoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, number = encoder_of(definition), TaskContext.get().partitionId(), 0
         doc_ids, ids, sizes = [], [], []
         for batch in slices(batches, "text", 1 << 20):
             own, own_sizes = encoder.encode(batch.column("text"))
@@ -208,7 +235,7 @@ def write_shards(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
         if doc_ids:
             yield shard(part, number, doc_ids, ids, sizes)
 
-    ordered = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    ordered = in_small_batches(docs).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return materialize(ordered.mapInArrow(run, SHARD), "token_shards"), vocabulary
 
@@ -220,10 +247,9 @@ def read_documents(shards: DataFrame, vocabulary: int) -> DataFrame:
     before, total = {}, 0
     for part in sorted(parts):  # one entry per partition of the writing job
         before[part], total = total, total + parts[part]
-    own = shards.select("part", F.col("number").alias("earlier"), F.col("n_ids").alias("n_earlier"))
-    starts = shards.select("part", "number").join(own, "part").where("earlier < number")
-    starts = starts.groupBy("part", "number").agg(F.sum("n_earlier").alias("n_before"))
-    placed = shards.join(starts, ["part", "number"], "left")
+    earlier = Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)  # shards of one task
+    starts = materialize(sizes.select("part", "number", F.sum("n_ids").over(earlier).alias("n_before")), "shard_starts")
+    placed = shards.join(starts, ["part", "number"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -276,7 +276,7 @@ def test_token_shards_return_the_tokenizer_ids(docs, texts):
         start += len(ids)
     ids = np.array([1, 2, 3, 1, 2, 3, 3, 3, 3] * 50)
     rules, sequence = token_shards.compress(ids, 10)
-    shard = {"rules": rules.tobytes(), "lengths": token_shards.expansion_lengths(rules, 10).tobytes(), "sequence": sequence.tobytes()}
+    shard = {"rules": rules.tobytes(), "lengths": token_shards.expansion_lengths(rules, 10).tobytes(), "sequence": token_shards.pack(sequence, 10 + len(rules))}
     assert len(sequence) < 150 and token_shards.read_range(shard, 100, 333, 10).tolist() == ids[100:333].tolist()
 
 
@@ -290,3 +290,17 @@ def test_pieces_split_texts_on_one_best_path(docs, texts, empty, monkeypatch):
         assert model.by_id[found[i]["ids"]].sum() == pytest.approx(best, rel=1e-5)
     assert model.decode(model.encode(pieces.swap_spaces("a ▁ b\n 日本"))) == "a ▁ b\n 日本"
     assert pieces.encode_texts(empty, model).count() == 0
+
+
+@pytest.mark.parametrize("vocabulary", [300, 65_530, 70_000, 16_777_210])
+def test_pairs_are_replaced_until_none_pays_for_its_rule(vocabulary):
+    rng = np.random.default_rng(3)
+    phrases = [rng.integers(vocabulary - 300, vocabulary, rng.integers(2, 9)) for _ in range(60)]
+    ids = np.concatenate([phrases[k] for k in rng.integers(0, 60, 4_000)]).astype(np.uint32)
+    rules, sequence = token_shards.compress(ids, vocabulary)
+    symbols = vocabulary + len(rules)
+    assert len(rules) > 50 and len(sequence) < len(ids) / 3
+    assert (token_shards.expand(token_shards.unpack(token_shards.pack(sequence, symbols), symbols), rules, vocabulary) == ids).all()
+    pairs, counts = np.unique(np.stack([sequence[:-1], sequence[1:]]), axis=1, return_counts=True)
+    least = -(-token_shards.RULE_BYTES // (2 if symbols <= 1 << 16 else 3 if symbols <= 1 << 24 else 4))
+    assert counts[pairs[0] != pairs[1]].max() < least

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcost.llm.texts import slices
+from shiftcost.llm.texts import in_small_batches, slices
 from shiftcost.sources.store import materialize
 
 CHUNK = 1 << 15
@@ -190,13 +190,30 @@ def border_states(matrices: list[np.ndarray]) -> list[int]:
 
 def encode_texts(docs: DataFrame, pieces: Pieces, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` of every document."""
-    docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    short = docs.where(F.length("text") <= CHUNK)
+    docs = _texts(docs, key, text)
+    return _encode_short(docs, pieces, decoded=False).union(_encode_giant(docs, pieces))
 
-    def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return in_small_batches(docs).select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+
+
+def _encode_short(docs: DataFrame, pieces: Pieces, decoded: bool) -> DataFrame:
+    """Ids of the texts of one chunk; if ``decoded``, also the text decoded from them, by the same worker."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             ids = [np.fromiter(pieces.encode(swap_spaces(t)), np.int32) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32()))}
+            if decoded:
+                columns["text"] = pa.array([pieces.decode(x.tolist()) for x in ids], pa.string())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return docs.where(F.length("text") <= CHUNK).mapInArrow(run, "doc_id long, ids array<int>" + ", text string" * decoded)
+
+
+def _encode_giant(docs: DataFrame, pieces: Pieces) -> DataFrame:
+    """Ids of longer texts, chunk by chunk."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "copy", "chunk", "text", "ahead", "matrix"]
@@ -235,7 +252,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, key: str = "doc_id", text: str
     giant = traced.groupBy("copy").agg(
         F.first("doc_id").alias("doc_id"), F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"]).alias("ids")
     )
-    return short.mapInArrow(whole, "doc_id long, ids array<int>").union(giant.select("doc_id", "ids"))
+    return giant.select("doc_id", "ids")
 
 
 def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
@@ -252,7 +269,9 @@ def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
 def encode_and_decode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """The ids of every document, how many there are, and the digest of the text decoded from them."""
     pieces = Pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    decoded = decode_texts(encode_texts(docs, pieces), pieces)
+    docs = _texts(docs, "doc_id", "text")
+    giant = materialize(_encode_giant(docs, pieces), "giant_ids")  # else each task would have two workers with a model
+    decoded = _encode_short(docs, pieces, decoded=True).union(decode_texts(giant, pieces))
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), F.sha2("text", 256).alias("decoded_sha256"))
 
 

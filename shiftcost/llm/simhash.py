@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcost.llm.components import connected_components
-from shiftcost.llm.texts import numbered, slices
+from shiftcost.llm.texts import in_small_batches, numbered, slices
 from shiftcost.sources.store import materialize
 
 BITS = 64
@@ -57,7 +57,7 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
             bits = np.array([fingerprint(t) for t in batch.column("text").to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
 
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, bits long")
+    return in_small_batches(docs).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, bits long")
 
 
 def covering_masks(distance: int = DISTANCE) -> list[int]:

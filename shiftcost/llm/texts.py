@@ -34,6 +34,17 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Lets Spark hand rows to Python workers in batches of about ``SLICE_BYTES``, for the rest of the session.
+
+    By default a batch has up to 10,000 rows, and texts of that many rows are
+    held several times over between the JVM and its workers.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``most`` bytes of text; a longer text stands alone."""
     for batch in batches:

@@ -85,9 +85,10 @@ def replace_partitions(
 ) -> None:
     """Replace the partitions ``key=day`` for every day in ``days``.
 
-    Days with rows are written in one job with dynamic partition overwrite;
-    each day of ``days`` without rows gets its old partition replaced by an
-    empty one, so a rerun never leaves stale rows behind.  ``present_days``
+    Days with rows are written in one job with dynamic partition overwrite.  A
+    day without rows needs nothing, unless an earlier run stored some: that
+    partition is replaced by an empty one, so a rerun never leaves stale rows
+    behind.  ``present_days``
     (the distinct keys of ``df``) may be passed when already known;
     otherwise ``df`` is materialised first and they are read from it.
 
@@ -109,7 +110,7 @@ def replace_partitions(
     ordered.partitionBy(key).parquet(table_dir)
     empty = df.drop(key).limit(0)
     for day in days:
-        if day not in present:
+        if day not in present and path_exists(spark, partition_path(table_dir, key, day)):
             empty.write.mode("overwrite").parquet(partition_path(table_dir, key, day))
 
 

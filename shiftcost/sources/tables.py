@@ -58,20 +58,24 @@ def read_employees_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("*", (F.col("_metadata.file_block_start") + place).alias("line_no"))
 
 
-def read_timesheets_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_timesheets_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Punches as exported to CSV, which has no arrival time: ``received_at`` is null.
 
-    Quoted text may hold line breaks, so a file is read by one task; an export
-    in several files is read in parallel.
+    Spark splits a large file over many tasks.  Set ``line_breaks`` for an
+    export whose quoted text holds line breaks; then one task reads a whole
+    file, and other exports with such text are rejected.
     """
     five = T.StructType(schemas.TIMESHEETS_RAW.fields[:5])
-    return _csv_reader(spark, five).option("multiLine", True).csv(path).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    return _csv_reader(spark, five).option("multiLine", line_breaks).csv(path).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
 
 
-def import_csv_exports(spark: SparkSession, employees_csv: str, timesheets_csv: str, data_dir: str) -> None:
-    """Write the two exported CSV files as the Parquet tables that the jobs read from ``data_dir``."""
+def import_csv_exports(spark: SparkSession, employees_csv: str, timesheets_csv: str, data_dir: str, line_breaks: bool = False) -> None:
+    """Write the two exported CSV files as the Parquet tables that the jobs read from ``data_dir``.
+
+    ``line_breaks``: whether the punches hold text with line breaks.
+    """
     read_employees_csv(spark, employees_csv).write.parquet(_path(data_dir, "employees", "parquet"))
-    read_timesheets_csv(spark, timesheets_csv).write.parquet(_path(data_dir, "timesheets", "parquet"))
+    read_timesheets_csv(spark, timesheets_csv, line_breaks).write.parquet(_path(data_dir, "timesheets", "parquet"))
 
 
 def _csv_reader(spark: SparkSession, schema):

@@ -26,8 +26,16 @@ from shiftcost.streaming.jobs import CLOSE_AFTER_DAYS, latest_emission, run_fore
 # Late records of closed days
 # ---------------------------------------------------------------------------
 
-_BOOKED = T.StructType.fromDDL(
-    "branch_id BIGINT, closed_shifts BIGINT, closed_hours DECIMAL(14,2), final_shifts BIGINT, final_hours DECIMAL(14,2), date DATE"
+_HOURS = T.DecimalType(14, 2)
+_BOOKED = T.StructType(
+    [
+        T.StructField("branch_id", T.LongType()),
+        T.StructField("closed_shifts", T.LongType()),
+        T.StructField("closed_hours", _HOURS),
+        T.StructField("final_shifts", T.LongType()),
+        T.StructField("final_hours", _HOURS),
+        T.StructField("date", T.DateType()),
+    ]
 )
 
 

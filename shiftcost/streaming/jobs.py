@@ -14,7 +14,8 @@ continuous trigger) keeps them going.
 Day closing follows the arrival clock: day D closes at D + 2 days 00:00 of
 ``received_at``.  Rows of D received before that are on time; later ones
 are late and go to a side output.  A day is emitted once the largest
-``received_at`` seen reaches its closing time, and never revised.
+``received_at`` seen reaches its closing time.  Late rows never revise it; only
+on-time rows that are delivered afterwards have it emitted again.
 """
 
 from __future__ import annotations

@@ -15,9 +15,13 @@ cross documents.
    ``WINDOW`` bytes it stops: the intervals left are the equal windows.
 4. The smallest id of each window goes back to the documents.
 
-Documents travel in slices of about a megabyte, and each slice reports a hash or
-segment once, so the inside of a passage that sits in a third of all documents
-costs one entry per slice.  At its edges segments reach into each document's own
+Documents travel in slices and hashes in as many buckets.  Both grow with the
+square root of the input, so a slice has about ``PACKAGE`` bytes of text for each
+bucket, and the rows between them grow in proportion to the text.  (Slices stop
+growing at ``MOST`` bytes, about 1 TB of text; rows then hold less each, but are
+never more than the hashes.)  A slice reports a hash or segment once, so the
+inside of a passage that sits in a third of all documents costs one entry per
+slice.  At its edges segments reach into each document's own
 text and all differ.  Hashes with more than ``CROWD`` bytes of different segments
 are therefore not compared in one place: their windows are gathered one by one
 under the hash of all their bytes, which spreads them evenly.
@@ -31,6 +35,7 @@ are read.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,7 +50,8 @@ from shiftcost.llm.texts import flat_bytes, powers
 
 WINDOW = 50
 GRAM = 20
-SLICE = 1 << 20
+PACKAGE = 1 << 12
+MOST = 1 << 26
 BLOCK = 1 << 20
 CROWD = 1 << 17
 
@@ -53,6 +59,8 @@ _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
 _BASE = 0xD6E8FEB86659FD93  # odd, so it has an inverse modulo 2^64
 _INVERSE = pow(_BASE, -1, 2**64)
 _LAST = np.iinfo(np.int64).max
+_PACKER = zstandard.ZstdCompressor(1)
+_UNPACKER = zstandard.ZstdDecompressor()
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -169,11 +177,11 @@ def _by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarr
 
 
 def _packed(array: np.ndarray) -> bytes:
-    return zstandard.compress(array.tobytes(), 1)
+    return _PACKER.compress(array.tobytes())
 
 
 def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(zstandard.decompress(x), kind) for x in column.to_pylist()]
+    return [np.frombuffer(_UNPACKER.decompress(x), kind) for x in column.to_pylist()]
 
 
 def _short(hashes: np.ndarray) -> bytes:
@@ -198,13 +206,26 @@ def _texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, offsets, table.column("doc_id").fill_null(_LAST).to_numpy()
 
 
+def slice_count(n_bytes: int) -> int:
+    """The number of slices, and of buckets, for so many bytes of text."""
+    return max(math.isqrt(n_bytes // PACKAGE), n_bytes // MOST) + 1
+
+
+def _blocks(groups: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Indexes of whole groups, about ``BLOCK`` bytes at a time."""
+    order = np.argsort(groups, kind="stable")
+    firsts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+    before = (np.cumsum(sizes[order]) - sizes[order])[firsts] // BLOCK
+    return np.split(order, firsts[np.flatnonzero(np.diff(before)) + 1])
+
+
 def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text", others: list[str] | None = None) -> DataFrame:
     """``doc_id``, ``text`` (binary) and ``removed`` (binary, one 0 or 1 per byte) of every document.
 
     The columns named in ``others`` come along in the struct ``others``.
     """
     n_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    slices, buckets = n_bytes // SLICE + 1, n_bytes // SLICE + 1
+    slices = buckets = slice_count(n_bytes)
     carried = [F.struct(*(F.col(f"`{name}`") for name in others)).alias("others")] if others else []
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"), *carried)
     result = StructType([*docs.schema.fields, StructField("removed", BinaryType())])
@@ -305,13 +326,12 @@ def removed_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text", othe
         windows = own_sizes - WINDOW + 1
         least = np.repeat(all_ids[once], windows)
         _, which, alike = np.unique(hashes[once], return_inverse=True, return_counts=True)
-        several = alike[which] > 1  # a segment alone under its hash shares no window with another one
-        if several.any():
-            sizes_there = own_sizes[several]
-            least[np.repeat(several, windows)] = smallest_ids(
-                text[_ranges(text_starts[once[several]], sizes_there)], sizes_there, all_ids[once[several]]
-            )
         firsts = np.cumsum(windows) - windows
+        several = np.flatnonzero(alike[which] > 1)  # a segment alone under its hash shares no window with another one
+        for k in _blocks(which[several], own_sizes[several]) if len(several) else []:
+            k = several[k]
+            found = smallest_ids(text[_ranges(text_starts[once[k]], own_sizes[k])], own_sizes[k], all_ids[once[k]])
+            least[_ranges(firsts[k], windows[k])] = found
         for s, c in zip(table.column("slice").to_pylist(), content):
             at = np.searchsorted(known, c)
             rows.append((s, c.tobytes(), _packed(windows[at]), _packed(least[_ranges(firsts[at], windows[at])])))

@@ -81,6 +81,32 @@ def test_suffix_dedup_removes_exactly_the_bytes_seen_before(docs, texts, empty):
     assert suffix_dedup.removed_bytes(empty).count() == 0
 
 
+def test_passages_are_found_across_slices(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BLOCK", 50_000)
+    shared = [words(60, 900 + k) for k in range(30)]
+    texts = {k: " ".join([words(150, 2000 + k), shared[k % 30], words(100, 4000 + k), shared[k * 7 % 30]]) for k in range(300)}
+    texts[300] = " ".join([words(60_000, 8), texts[17], words(20_000, 9), shared[3]])
+    assert len(texts[300]) > sum(map(len, texts.values())) / suffix_dedup.slice_count(sum(map(len, texts.values())))
+    first: dict[bytes, int] = {}
+    raw = {k: text.encode() for k, text in texts.items()}
+    for k, text in raw.items():
+        for place in range(len(text) - 49):
+            first.setdefault(text[place : place + 50], k)
+    found = suffix_dedup.removed_bytes(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    for row in found.collect():
+        text, expected = raw[row["doc_id"]], bytearray(len(row["text"]))
+        for place in range(len(text) - 49):
+            if first[text[place : place + 50]] < row["doc_id"]:
+                expected[place : place + 50] = b"\1" * 50
+        assert row["removed"] == expected
+
+
+def test_rows_between_slices_and_buckets_grow_with_the_text():
+    rows = [suffix_dedup.slice_count(size) ** 2 for size in (10**8, 10**10, 10**12)]
+    assert rows[1] / rows[0] == pytest.approx(100, rel=0.05) and rows[2] / rows[1] == pytest.approx(100, rel=0.05)
+    assert 10**14 / suffix_dedup.slice_count(10**14) <= suffix_dedup.MOST
+
+
 def test_a_passage_in_many_documents_is_not_compared_in_one_place(spark, monkeypatch):
     shared, smallest_ids = words(40, 1), suffix_dedup.smallest_ids
 

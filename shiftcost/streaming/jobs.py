@@ -21,6 +21,8 @@ on-time rows that are delivered afterwards have it emitted again.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -219,6 +221,20 @@ FROM r GROUP BY arrival_day
 # ---------------------------------------------------------------------------
 
 
+Span = tuple[dt.date, dt.date]  # first and last day
+
+
+def merged(spans: list[Span]) -> list[Span]:
+    """The same days as spans that neither overlap nor touch, ascending; spans that end before they start are empty."""
+    out: list[Span] = []
+    for first, last in sorted(span for span in spans if span[0] <= span[1]):
+        if out and first <= out[-1][1] + dt.timedelta(days=1):
+            out[-1] = (out[-1][0], max(last, out[-1][1]))
+        else:
+            out.append((first, last))
+    return out
+
+
 class DayCloser:
     """State of a day-closing job, kept as batch-keyed tables under ``out_dir``.
 
@@ -252,12 +268,12 @@ class DayCloser:
         ]
     )
 
-    def record(self, batch: DataFrame, batch_id: int) -> tuple[dt.date | None, dt.date | None]:
-        """Store the batch; return the range of days to emit (inclusive), if any.
+    def record(self, batch: DataFrame, batch_id: int) -> list[Span]:
+        """Store the batch; return the days to emit, as spans in ascending order.
 
-        These are the days that the batch closes.  If it also brings on-time
-        rows of days emitted before, the range starts at the first of those:
-        they are emitted again, and readers take each day's latest emission.
+        These are the days that the batch closes, and those emitted before of
+        which it brings on-time rows: they are emitted again, and readers take
+        each day's latest emission.  Days in between are left alone.
         """
         acc = facts.complete_seconds(validation.accepted(batch)).where(F.col("date").isNotNull())
         closes = F.date_add("date", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
@@ -276,31 +292,30 @@ class DayCloser:
             F.max(F.when(F.col(sinks.BATCH_KEY) <= batch_id, F.col("max_received"))).alias("after"),
         ).first()
         if row["after"] is None:
-            return None, None
+            return []
         last_closed = row["after"].date() - dt.timedelta(days=CLOSE_AFTER_DAYS)
-        first_open = (
-            row["before"].date() - dt.timedelta(days=CLOSE_AFTER_DAYS - 1) if row["before"] is not None else None
-        )
-        if first_open is not None:
-            delivered_late = on_time.where(F.col("date") < F.lit(str(first_open)).cast("date"))
-            first_open = delivered_late.agg(F.min("date")).first()[0] or first_open
-            if first_open > last_closed:
-                return None, None
-        return first_open, last_closed
-
-    def on_time_rows(self, first: dt.date | None, last: dt.date) -> DataFrame:
+        if row["before"] is None:
+            return merged([(self.first_day() or last_closed, last_closed)])
+        first_open = row["before"].date() - dt.timedelta(days=CLOSE_AFTER_DAYS - 1)
+        again = on_time.where(F.col("date") < F.lit(str(first_open)).cast("date")).select("date").distinct()
+        spans = [(day, day) for (day,) in again.collect()]  # one row per calendar day
+        return merged([*spans, (first_open, last_closed)])
+
+    def on_time_rows(self, spans: list[Span]) -> DataFrame:
         schema = T.StructType(list(self._BUFFER.fields))
         rows = sinks.read_batches(self.spark, self.buffer, schema, [T.StructField("date", T.DateType())])
-        cond = F.col("date") <= F.lit(str(last)).cast("date")
-        if first is not None:
-            cond = cond & (F.col("date") >= F.lit(str(first)).cast("date"))
-        return rows.where(cond).drop(sinks.BATCH_KEY)
+        return rows.where(functools.reduce(operator.or_, (F.col("date").between(*span) for span in spans))).drop(sinks.BATCH_KEY)
 
     def late_rows(self) -> DataFrame:
         schema = T.StructType(list(self._BUFFER.fields))
         rows = sinks.read_batches(self.spark, self.late, schema, [T.StructField("date", T.DateType())])
         return rows.drop(sinks.BATCH_KEY)
 
+    def last_closed(self, batch_id: int) -> dt.date:
+        """The last day closed once this batch has arrived."""
+        marks = sinks.read_batches(self.spark, self.marks, self._MARK).where(F.col(sinks.BATCH_KEY) <= batch_id)
+        return marks.agg(F.max("max_received")).first()[0].date() - dt.timedelta(days=CLOSE_AFTER_DAYS)
+
     def first_day(self) -> dt.date | None:
         """Smallest shift date seen so far (from the per-batch clock rows)."""
         marks = sinks.read_batches(self.spark, self.marks, self._MARK)
@@ -323,10 +338,9 @@ def daily_mean_closed_stream(spark: SparkSession, landing_dir: str, out_dir: str
     closed_dir = os.path.join(out_dir, "closed_day_means")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first, last = closer.record(batch, batch_id)
-        if last is None:
-            return
-        sinks.write_batch(_mean_rows(closer.on_time_rows(first, last)), closed_dir, batch_id)
+        spans = closer.record(batch, batch_id)
+        if spans:
+            sinks.write_batch(_mean_rows(closer.on_time_rows(spans)), closed_dir, batch_id)
 
     run_foreach(timesheet_stream(spark, landing_dir, max_files), handle, out_dir, "daily_mean_closed")
     means_schema = T.StructType(
@@ -385,10 +399,10 @@ def daily_fact_closed_stream(
     mtd_dir = os.path.join(out_dir, "closed_day_mtd")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first, last = closer.record(batch, batch_id)
-        if last is None:
+        spans = closer.record(batch, batch_id)
+        if not spans:
             return
-        rows = closer.on_time_rows(first, last)
+        rows = closer.on_time_rows(spans)
         filled = facts.impute(rows, facts.date_means(rows))
         enriched = filled.join(register.all_lines(emp), "employee_id", "left")
         out = enriched.select(
@@ -396,20 +410,30 @@ def daily_fact_closed_stream(
             F.year("date").cast("bigint").alias("year"), F.month("date").cast("bigint").alias("month"),
             "checkin", "checkout", "work_duration_secs", "work_hours",
         )
-        sinks.write_batch(out, facts_dir, batch_id)
+        sinks.write_batch(out, facts_dir, batch_id, ["date"])
         if with_mtd:
-            start = closer.first_day()
-            lo = max(first, start) if first is not None and start is not None else (start or first)
-            if lo is None or lo > last:
-                return
-            emitted = sinks.read_batches(spark, facts_dir, schemas.FACT_DAILY).where(F.col(sinks.BATCH_KEY) <= batch_id)
-            history = latest_emission(emitted, "date")
-            rep = reports.mtd_reports(history, lo + dt.timedelta(days=1), last + dt.timedelta(days=1))
+            last_closed = closer.last_closed(batch_id)
+            # A day counts in the reports of its month from then on; only these months are read.
+            stale = merged([(first, max(last, min(month_end(last), last_closed))) for first, last in spans])
+            history = latest_emission(_closed_facts(spark, facts_dir).where(F.col(sinks.BATCH_KEY) <= batch_id), "date")
+            one = dt.timedelta(days=1)
+            reps = [reports.mtd_reports(history, first + one, last + one) for first, last in stale]
+            rep = functools.reduce(DataFrame.unionByName, reps)
             sinks.write_batch(rep, mtd_dir, batch_id)
 
     job = "daily_fact_closed_mtd" if with_mtd else "daily_fact_closed"
     run_foreach(timesheet_stream(spark, landing_dir, max_files), handle, out_dir, job)
-    return latest_emission(sinks.read_batches(spark, facts_dir, schemas.FACT_DAILY), "date").drop(sinks.BATCH_KEY)
+    return latest_emission(_closed_facts(spark, facts_dir), "date").select(schemas.FACT_DAILY_COLUMNS)
+
+
+def _closed_facts(spark: SparkSession, facts_dir: str) -> DataFrame:
+    """All emissions of closed-day facts, partitioned by batch and date."""
+    own = T.StructType([field for field in schemas.FACT_DAILY.fields if field.name != "date"])
+    return sinks.read_batches(spark, facts_dir, own, [T.StructField("date", T.DateType())])
+
+
+def month_end(day: dt.date) -> dt.date:
+    return (day.replace(day=1) + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
 
 
 def closed_mtd_reports(spark: SparkSession, out_dir: str) -> DataFrame:

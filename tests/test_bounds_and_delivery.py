@@ -44,12 +44,25 @@ def test_an_on_time_row_delivered_late_still_counts(spark, folder, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     out = str(tmp_path / "facts")
-    batches = [[punch(1, 1, 2), punch(2, 4, 5)], [punch(3, 1, 2, "11:00:00"), punch(4, 1, 9)]]
+    batches = [[punch(1, 1, 2), punch(5, 2, 3), punch(2, 4, 5)], [punch(3, 1, 2, "11:00:00"), punch(4, 1, 9)]]
     for number, rows in enumerate(batches):
         spark.createDataFrame(rows, schemas.TIMESHEETS_RAW).coalesce(1).write.mode("append").parquet(str(landing))
         facts = jobs.daily_fact_closed_stream(spark, str(landing), folder, out, with_mtd=True)
     assert sorted(row["timesheet_id"] for row in facts.where("date = '2024-03-01'").collect()) == [1, 3]
     first = jobs.closed_mtd_reports(spark, out).where("last_update = '2024-03-02'").collect()
     assert [float(row["work_hours"]) for row in first] == [10.0]
+    second = jobs.closed_mtd_reports(spark, out).where("last_update = '2024-03-03'").collect()
+    assert [float(row["work_hours"]) for row in second] == [18.0]
+    again = spark.read.parquet(f"{out}/closed_day_facts").where("batch_id = 1").select("date").distinct()
+    assert {row["date"].day for row in again.collect()} == {1, 4}  # the day between them has nothing new
     means = jobs.daily_mean_closed_stream(spark, str(landing), str(tmp_path / "means"))
     assert means.where("date = '2024-03-01'").first()["on_time_rows"] == 2
+
+
+def test_spans_of_days_are_merged():
+    day = [dt.date(2024, 2, 26) + dt.timedelta(days=k) for k in range(12)]
+    assert jobs.merged([(day[5], day[7]), (day[0], day[1]), (day[2], day[2]), (day[6], day[6]), (day[9], day[8])]) == [
+        (day[0], day[2]),
+        (day[5], day[7]),
+    ]
+    assert jobs.month_end(day[0]) == dt.date(2024, 2, 29) and jobs.month_end(dt.date(2023, 12, 31)) == dt.date(2023, 12, 31)

@@ -4,12 +4,12 @@ A gear hash rolls over the bytes of a text: it doubles with every byte and adds
 the byte's table value, so only the last 32 bytes count.  A chunk ends where
 the hash is the smallest within ``REACH`` bytes on either side.  Cuts thus
 depend on nearby bytes alone: text inserted before a passage moves its cuts
-along with it.  Of all chunks with one digest, the first (by document, then
+along with it.  Of all chunks with one digest, the first (by document id, then
 place) stays and the others are removed.
 
 Edge cases: a null text is empty and has no chunks; a text shorter than the
-window is one chunk; of rows with equal ids and texts, the first chunk stays in
-each; an empty table gives an empty result; only id and text are read.
+window is one chunk; rows with equal ids are taken one after another, and those
+with a null id come last; an empty table gives an empty result; only id and text are read.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcost.llm.texts import flat_bytes, slices
+from shiftcost.llm.texts import flat_bytes, numbered, slices
 
 REACH = 32
 LONGEST = 4096
@@ -56,7 +56,7 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
 
 
 def chunk_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``place`` and 16-byte ``digest`` of every chunk."""
+    """``doc_id``, ``row``, ``place`` and 16-byte ``digest`` of every chunk."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -74,13 +74,14 @@ def chunk_digests(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(rows)),
+                    batch.column("row").take(pa.array(rows)),
                     pa.array(np.concatenate(places) if places else rows, pa.int32()),
                     pa.array(digests, pa.binary()),
                 ],
-                ["doc_id", "place", "digest"],
+                ["doc_id", "row", "place", "digest"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, place int, digest binary")
+    return docs.mapInArrow(run, "doc_id long, row long, place int, digest binary")
 
 
 def drop_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -89,10 +90,11 @@ def drop_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text
     First places are found with one aggregation by digest and go back to their
     documents, so no row is ever joined on a digest that many documents share.
     """
-    docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    firsts = chunk_digests(docs).groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    kept = firsts.select("first.*").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    joined = docs.join(kept.hint("shuffle_merge"), docs.doc_id.eqNullSafe(kept.doc_id), "left").select(docs.doc_id, "text", "places")
+    docs = numbered(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))).select("doc.*", "row")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "place")
+    firsts = chunk_digests(docs).groupBy("digest").agg(F.min(order).alias("first"))
+    kept = firsts.select("first.row", "first.place").groupBy("row").agg(F.collect_list("place").alias("places"))
+    joined = docs.join(kept.hint("shuffle_merge"), "row", "left").select("doc_id", "text", "places")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

@@ -1,7 +1,8 @@
 """License scans: ordered signature rules over the words of a text.
 
 A rule is a regular expression over the lower-case words of a text, joined by
-single spaces.  Rules run in order of priority, and only where the text holds
+single spaces: a telling sentence of a license's own text, an SPDX identifier, or
+a name in one of the ways licenses are named.  Rules run in order of priority, and only where the text holds
 their keyword.  A match that lies wholly within one of a stronger rule ("gpl 3"
 within "licensed under the gpl 3") is suppressed; matches that only overlap all
 count.
@@ -26,16 +27,16 @@ PHRASES = {
 #: Label, keyword (in every text that a rule of the license matches), name as a pattern over words.
 LICENSES = [
     ("agpl-3", "affero", r"(?:gnu )?affero general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
-    ("agpl-3", "agpl", r"(?:gnu )?agpl ?v?3(?: 0)?"),
+    ("agpl-3", "agpl", r"(?:gnu )?agpl(?: ?version| ?v)? ?3(?: 0)?"),
     ("lgpl-3", "lesser", r"(?:gnu )?lesser general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
     ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public licen[cs]e(?: version| v)? ?2 1"),
     ("lgpl-2", "library general", r"(?:gnu )?library general public licen[cs]e(?: version| v)? ?2(?: 0)?"),
-    ("lgpl-3", "lgpl", r"(?:gnu )?lgpl ?v?3(?: 0)?"),
-    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?v?2 1"),
+    ("lgpl-3", "lgpl", r"(?:gnu )?lgpl(?: ?version| ?v)? ?3(?: 0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl(?: ?version| ?v)? ?2 1"),
     ("gpl-3", "general public", r"(?:gnu )?general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
     ("gpl-2", "general public", r"(?:gnu )?general public licen[cs]e(?: version| v)? ?2(?: 0)?"),
-    ("gpl-3", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?"),
-    ("gpl-2", "gpl", r"(?:gnu )?gpl ?v?2(?: 0)?"),
+    ("gpl-3", "gpl", r"(?:gnu )?gpl(?: ?version| ?v)? ?3(?: 0)?"),
+    ("gpl-2", "gpl", r"(?:gnu )?gpl(?: ?version| ?v)? ?2(?: 0)?"),
     ("gpl", "general public", r"(?:gnu )?general public licen[cs]e"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[cs]e"),
     ("apache-2", "apache", r"apache(?: software)?(?: licen[cs]e)?(?: version| v)? 2(?: 0)?"),
@@ -85,6 +86,46 @@ LICENSES = [
     ("public-domain", "public domain", r"(?:dedicated to|released into|placed in) the public domain"),
 ]
 
+_GNU_NOTICE = r"free software you can redistribute it and or modify it under the terms of the gnu {} as published by the free software foundation either version {} of the licen[cs]e"
+
+#: Label, keyword and telling sentence of license texts and notices, which often stand without the license's name.
+TEXTS = [
+    ("mit", "person obtaining", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("bsl-1", "organization obtaining", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "with or without fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd", "with or without fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display"),
+    ("bsd-3-clause", "endorse or promote", r"may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd", "source and binary forms", r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("agpl-3", "affero", _GNU_NOTICE.format("affero general public licen[cs]e", "3")),
+    ("lgpl-3", "lesser", _GNU_NOTICE.format("lesser general public licen[cs]e", "3")),
+    ("lgpl-2.1", "lesser", _GNU_NOTICE.format("lesser general public licen[cs]e", "2 1")),
+    ("gpl-3", "general public", _GNU_NOTICE.format("general public licen[cs]e", "3")),
+    ("gpl-2", "general public", _GNU_NOTICE.format("general public licen[cs]e", "2")),
+    ("mpl-2", "source code form", r"this source code form is subject to the terms of the mozilla public licen[cs]e v 2 0"),
+    ("zlib", "authors be held liable", r"in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "free and unencumbered", r"this is free and unencumbered software released into the public domain"),
+]
+
+#: SPDX identifiers too short or too common to count anywhere else, and their labels.
+IDENTIFIERS = {
+    "mit": "mit",
+    "isc": "isc",
+    "zlib": "zlib",
+    "x11": "x11",
+    "ncsa": "ncsa",
+    "curl": "curl",
+    "postgresql": "postgresql",
+    "bsl 1 0": "bsl-1",
+    "eupl 1 2": "eupl-1.2",
+    "epl 2 0": "epl-2",
+    "ofl 1 1": "ofl-1.1",
+    "artistic 2 0": "artistic-2",
+    "odbl 1 0": "odbl-1",
+    "psf 2 0": "psf-2",
+    "ms pl": "ms-pl",
+}
+
 #: How a license is named, strongest first: words before and after its name, and how sure a match is.
 FORMS = [
     (r"(?:licen[cs]ed|released|distributed|published|available|provided|covered) (?:under|by|with) (?:the )?(?:terms of )?(?:the )?", r"(?: licen[cs]e)?", 1.0),
@@ -98,17 +139,22 @@ _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 def signature_rules() -> list[tuple[str, str, str, float]]:
     """(label, keyword, pattern, confidence) of every rule, by priority."""
-    return [
+    texts = [(label, keyword, f"(?<= ){sentence}(?= )", 1.0) for label, keyword, sentence in TEXTS]
+    identifiers = [
+        (label, "spdx", f"(?<= )spdx licen[cs]e identifier {name}(?= )", 1.0) for name, label in IDENTIFIERS.items()
+    ]
+    names = [
         (label, keyword, f"(?<= ){before}{name}{after}(?= )", sure)
         for before, after, sure in FORMS
         for label, keyword, name in LICENSES
     ]
+    return texts + identifiers + names
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, word count, phrase places, labels and the score of the surest match."""
     t = F.coalesce(F.col(text), F.lit(""))
-    keywords = sorted({keyword.replace(" ", _GAP) for _, keyword, _ in LICENSES})
+    keywords = sorted({keyword.replace(" ", _GAP) for _, keyword, _, _ in signature_rules()})
     gate = F.lit(f"(?i)(?<![a-z0-9])(?:{'|'.join(keywords)})")
     words = docs.select(
         F.col(key).alias("doc_id"),

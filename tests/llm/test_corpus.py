@@ -140,6 +140,21 @@ def test_chunks_catch_a_moved_passage_and_leave_the_first_copy(docs, texts, empt
     assert len(own & moved) > 0.9 * len(own)
 
 
+def test_first_chunks_stay_for_null_and_repeated_ids(spark):
+    a, b, c = words(300, 1), words(200, 2), words(250, 3)
+    rows = [(1, a), (2, b), (2, a), (None, b), (None, c), (None, f"{c} {b}"), (3, None), (4, "")]
+    seen, expected = set(), []
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):  # rows with equal ids in their order
+        data, left, start = np.frombuffer((text or "").encode(), np.uint8), b"", 0
+        for end in chunk_dedup.chunk_ends(data).tolist():
+            chunk = data[start:end].tobytes()
+            left, start = left if chunk in seen else left + chunk, end
+            seen.add(chunk)
+        expected.append((doc_id, len(left)))
+    found = chunk_dedup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert sorted(((row["doc_id"], row["n_bytes"] - row["n_removed"]) for row in found.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_simhash_finds_every_pair_within_two_bits(spark, docs, texts, empty):
     rng = random.Random(9)
     prints = [rng.getrandbits(64) for _ in range(60)]
@@ -219,6 +234,17 @@ def test_clean_tables_are_kept(spark):
     assert kept.count() == 100
 
 
+def test_clean_text_of_other_scripts_and_numbers_is_kept(spark):
+    rng = random.Random(4)
+    plain = [(k, words(90, k), "x", 1) for k in range(900)]
+    unspaced = [(1000 + k, " ".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(20)) for _ in range(60)), "x", 1) for k in range(50)]
+    numbers = [(2000 + k, " ".join(str(rng.randrange(100)) for _ in range(90)), "x", 1) for k in range(50)]
+    junk = [(3000 + k, words(90, k).upper().replace(" ", "!! ### "), "x", 0) for k in range(50)]
+    kept = quality_rules.keep_good(spark.createDataFrame([*plain, *unspaced, *numbers, *junk], DOCS)).select("doc_id").collect()
+    counts = np.bincount([row["doc_id"] // 1000 for row in kept], minlength=4)
+    assert counts.tolist() == [900, 50, 50, 0]
+
+
 def test_classifier_agrees_with_labels_it_has_not_seen(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "labels.parquet")).select("doc_id", "quality").toPandas()
@@ -249,6 +275,22 @@ def test_licenses_that_share_a_word_are_all_found(spark):
     assert {row["doc_id"]: row["labels"] for row in licenses.scan_licenses(rows, key="text").collect()} == texts
 
 
+def test_license_texts_and_short_identifiers_are_found(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:": "bsd",
+        "SPDX-License-Identifier: MIT": "mit",
+        "// SPDX-License-Identifier: ISC\nint x;": "isc",
+        "GNU GPL version 3": "gpl-3",
+        "the mit of old, isc and zlib": "",
+    }
+    rules = [(m, label) for label, _, text in licenses.TEXTS for m in matches(re._parser.parse(text))]
+    texts |= dict(reversed(rules))  # of two licenses with one sentence, the stronger
+    texts |= {f"SPDX-License-Identifier: {name.replace(' ', '-')}": label for name, label in licenses.IDENTIFIERS.items()}
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert {row["doc_id"]: row["labels"] for row in licenses.scan_licenses(rows, key="text").collect()} == texts
+
+
 def matches(tree) -> list[str]:
     """Texts that a parsed pattern matches: each alternative once, optional parts with and without."""
     out = [""]

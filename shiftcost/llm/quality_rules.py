@@ -19,8 +19,8 @@ from shiftcost.sources.store import materialize
 RULES = [
     "vote_symbols", "vote_repeats", "vote_lines", "vote_length", "vote_marks", "vote_capitals", "vote_small_words", "vote_vocabulary"
 ]
-#: Letters of scripts that put spaces between words; only these have small words to count.
-SPACED_LETTERS = r"[\p{L}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
+#: Digits, and letters of scripts without spaces between words (Thai, Lao, Burmese, Khmer, kana, Han): they form no small words.
+UNSPACED = r"[0-9\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]++"
 #: The rules that watch for debris of markup, repetition, shouting, and strings that are no words.
 KINDS = [
     ("vote_symbols", "vote_small_words"),
@@ -51,8 +51,6 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size(F.split(t, "!", -1)) - 1).alias("n_marks"),
         (F.size(F.split(t, "[A-Z]", -1)) - 1).alias("n_capitals"),
         (F.size(F.split(t, r"(?<![^ \t-\r])\p{L}{1,3}+[.,;:]?+(?![^ \t-\r])", -1)) - 1).alias("n_small_words"),
-        F.length(F.regexp_replace(t, f"{SPACED_LETTERS}++", "")).alias("n_other"),
-        F.length(t).alias("n_chars"),
     )
     counted = lines.select(
         "doc",
@@ -61,14 +59,13 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_marks",
         "n_capitals",
         "n_small_words",
-        (F.col("n_chars") - F.col("n_other")).alias("n_letters"),
         F.size("words").cast("long").alias("n_words"),
         F.size(F.array_distinct("words")).alias("n_distinct_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
     )
-    kept = ["doc", "n_symbols", "n_marks", "n_capitals", "n_words", "n_small_words", "n_letters", "n_distinct_words", "word_chars", "n_lines", "n_dup_lines"]
+    kept = ["doc", "n_symbols", "n_marks", "n_capitals", "n_words", "n_small_words", "n_distinct_words", "word_chars", "n_lines", "n_dup_lines"]
     hashed = counted.select(
         *kept,
         F.expr(f"CASE WHEN n_words >= 3 THEN {_WINDOWS} ELSE array() END").alias("hashes"),
@@ -77,11 +74,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     placed = hashed.select(*kept, "hashes", "low", F.expr("sort_array(transform(hashes, (h, i) -> (h & ~low) | i))").alias("placed"))
     starts = placed.select(*kept, F.expr(f"sort_array({_REPEATED})").alias("starts"))
     return starts.select(*kept, F.expr(_COVERED).alias("n_repeat_words")).select(
-        "doc", *MEASURES, *(v.cast("tinyint").alias(k) for k, v in _votes().items())
+        "doc", *MEASURES, *(v.cast("tinyint").alias(k) for k, v in _votes(t).items())
     )
 
 
-def _votes() -> dict[str, Column]:
+def _votes(text: Column) -> dict[str, Column]:
     def share(part: str, whole: str) -> Column:
         return F.try_divide(F.col(part), F.col(whole))
 
@@ -91,7 +88,8 @@ def _votes() -> dict[str, Column]:
     symbols, repeats, lines = share("n_symbols", "n_words"), share("n_repeat_words", "n_words"), share("n_dup_lines", "n_lines")
     length, marks, capitals = share("word_chars", "n_words"), share("n_marks", "n_words"), share("n_capitals", "word_chars")
     small = share("n_small_words", "n_words")  # sentences of most languages need them; lists and glued symbols have none
-    worded = share("n_letters", "word_chars") > 0.5  # tables of numbers and unspaced scripts abstain
+    # Tables of numbers and unspaced scripts abstain; only texts with few small words are searched for them.
+    unspaced = 2 * (F.length(text) - F.length(F.regexp_replace(text, UNSPACED, ""))) >= F.col("word_chars")
     vocabulary = F.try_divide(F.col("n_distinct_words"), F.sqrt("n_words"))  # differs little between short and long texts
     return {
         "vote_symbols": vote(symbols > 0.1, symbols < 0.02),
@@ -100,7 +98,7 @@ def _votes() -> dict[str, Column]:
         "vote_length": vote((length < 2.5) | (length > 14), length.between(3, 10)),
         "vote_marks": vote(marks > 0.3, marks < 0.1),
         "vote_capitals": vote(capitals > 0.4, capitals < 0.2),
-        "vote_small_words": F.when(worded, vote((small < 0.05) | (small > 0.8), small.between(0.1, 0.7))).otherwise(0),
+        "vote_small_words": F.when(small < 0.05, F.when(unspaced, 0).otherwise(-1)).otherwise(vote(small > 0.8, small.between(0.1, 0.7))),
         "vote_vocabulary": vote((vocabulary < 3) & (F.col("n_words") >= 25), vocabulary > 5),
     }
 

@@ -82,14 +82,14 @@ def impute(rows: DataFrame, means: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def employee_day_sums(ts: DataFrame) -> DataFrame:
-    """Accepted punches as one row per (employee, date), nulls included.
+def employee_day_sums(ts: DataFrame, *further_keys: str) -> DataFrame:
+    """Accepted punches as one row per (employee, date, further keys), nulls included.
 
     Columns as :data:`shiftcost.schemas.EMPLOYEE_DAY_SUMS`; hours are rounded
     per shift before the sum.  Rows of several inputs can be combined with
     :func:`merge_day_sums`.
     """
-    return complete_seconds(validation.accepted(ts)).groupBy("employee_id", "date").agg(
+    return complete_seconds(validation.accepted(ts)).groupBy("employee_id", "date", *further_keys).agg(
         F.count("_secs").alias("complete_shifts"),
         F.sum("_secs").alias("complete_secs"),
         F.sum(seconds_to_hours("_secs")).cast("decimal(24,2)").alias("complete_hours"),

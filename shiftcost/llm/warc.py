@@ -6,25 +6,27 @@ at least ``SHORTEST_REVISIT`` bytes, that with the smallest id keeps it; the
 others are revisits that refer to it.
 
 The index is merged as external sorting does it.  The captures of each archive
-form a run, sorted by URL key and time.  Runs are cut at the same keys, and the
-pieces between two cuts are merged by a loser tree, which compares each capture
-with one loser per level.
+form a run.  Spark deals all captures over ranges of URL key, time and id and
+sorts the pieces of the runs in each range; a loser tree, which compares each
+capture with one loser per level, merges the pieces.  Every entry names its
+archive and the record's place in it, from which ``fetch`` reads the payload.
 
-Edge cases: a null payload is empty; a null URL or time leaves out its header
-and sorts first; line breaks and spaces in a URL are percent-encoded; rows with
+Edge cases: a null payload is empty; a null URL leaves out its header and sorts
+first; a null time becomes the time of writing; line breaks and spaces in a URL are percent-encoded; rows with
 equal ids and payloads are all responses; an empty table gives an empty result;
 only the named columns are read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import zlib
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +34,25 @@ from shiftcost.sources.store import materialize, new_run_dir
 
 SHORTEST_REVISIT = 100
 ARCHIVE_BYTES = 16 << 20
-CAPTURES_PER_CUT = 20_000
-SAMPLES_PER_CUT = 20
+CAPTURES_PER_RANGE = 20_000
 BREAK = "\r\n"
 
-CAPTURE = "url_key string, captured_at string, page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string"
+CAPTURE = "url_key string, captured_at string, page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, record_start long, archive string"
+CAPTURE_COLUMNS = [part.split()[0] for part in CAPTURE.split(", ")]
+CAPTURE_TYPES = [{"string": pa.string(), "long": pa.int64()}[part.split()[1]] for part in CAPTURE.split(", ")]
 
 
 def write_archives(pages: DataFrame, folder: str, key: str, url: str, payload: str, captured_at: str | None = None) -> None:
-    """One record per page below ``folder``, in archives of about ``ARCHIVE_BYTES``."""
+    """One record per page below ``folder``, in archives of about ``ARCHIVE_BYTES``.
+
+    ``captured_at`` names a timestamp column.
+    """
+    written = F.lit(f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}")
+    taken = F.date_format(F.to_utc_timestamp(captured_at, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'") if captured_at else written
     rows = pages.select(
         F.col(key).cast("long").alias("page_id"),
         F.regexp_replace(url, r"[\x00-\x20]", "%20").alias("url"),
-        (F.col(captured_at).cast("string") if captured_at else F.lit(None).cast("string")).alias("captured_at"),
+        F.coalesce(taken, written).alias("captured_at"),
         F.coalesce(F.col(payload), F.lit("")).alias("payload"),
     ).withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload").cast("long")})
     listed = materialize(rows.select("page_id", "digest", "size"), "payload_digests")
@@ -83,39 +91,48 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.split(":")[0].split("."))) + ")" + slash + path
 
 
-def parse_archive(content: bytes) -> Iterator[tuple]:
+def parse_record(content: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
+    """Header fields and payload of the record that starts at ``at``, and where the next one starts."""
+    end = content.index(b"\r\n\r\n", at) + 4
+    fields = dict(line.split(": ", 1) for line in content[at : end - 4].decode().split(BREAK)[1:])
+    size = int(fields["Content-Length"])
+    return fields, content[end : end + size], end + size + 4
+
+
+def parse_archive(content: bytes, archive: str) -> Iterator[tuple]:
     """The captures of an archive, in the order and with the columns of ``CAPTURE``."""
     at = 0
     while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        fields = dict(line.split(": ", 1) for line in content[at:end].decode().split(BREAK)[1:])
-        size = int(fields["Content-Length"])
-        payload = content[end + 4 : end + 4 + size]
-        at = end + 8 + size
+        start = at
+        fields, payload, at = parse_record(content, start)
         ids = [int(fields[x][13:-1]) if x in fields else None for x in ("WARC-Record-ID", "WARC-Refers-To")]
         kind, url = fields["WARC-Type"], fields.get("WARC-Target-URI")
         told = fields["WARC-Payload-Digest"].removeprefix("sha256:")
         digest = told if kind == "revisit" else hashlib.sha256(payload).hexdigest()
         if digest != told:
             raise ValueError(f"record {ids[0]} does not match its digest")
-        length = int(fields.get("X-Payload-Length", size))
-        yield url_key(url) if url else None, fields.get("WARC-Date"), ids[0], kind, ids[1], length, digest
+        length = int(fields.get("X-Payload-Length", len(payload)))
+        yield url_key(url) if url else None, fields["WARC-Date"], ids[0], kind, ids[1], length, digest, start, archive
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """All captures below ``folder`` and the archive (``run``) that holds each."""
+    """All captures below ``folder``, with the columns of ``CAPTURE``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                rows = list(parse_archive(zlib.decompress(content.as_py(), 47)))
-                names = [part.split()[0] for part in CAPTURE.split(", ")]
-                kinds = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()]
-                columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array([os.path.basename(path)] * len(rows), pa.string())], [*names, "run"])
+                rows = parse_archive(zlib.decompress(content.as_py(), 47), os.path.basename(path))
+                columns = list(zip(*rows)) or [()] * len(CAPTURE_TYPES)
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, CAPTURE_TYPES)], CAPTURE_COLUMNS)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("path", "content")
-    return files.mapInArrow(run, f"{CAPTURE}, run string")
+    return files.mapInArrow(run, CAPTURE)
+
+
+def fetch(spark: SparkSession, folder: str, archive: str, record_start: int) -> bytes:
+    """The payload of one capture, found through its index entry; only its archive is read."""
+    content = spark.read.format("binaryFile").load(os.path.join(folder, archive)).first()["content"]
+    return parse_record(zlib.decompress(content, 47), record_start)[1]
 
 
 def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
@@ -145,33 +162,27 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
 def capture_histories(captures: DataFrame) -> DataFrame:
     """The captures with ``part`` and ``place``: ordered by both, they are sorted by URL key, time and id.
 
-    The cuts come from a sample of ``SAMPLES_PER_CUT`` keys for every
-    ``CAPTURES_PER_CUT`` captures.  They include time and id, so the history of
-    a URL that holds a third of all captures is cut as well.
+    A range holds about ``CAPTURES_PER_RANGE`` captures.  Ranges also follow
+    time, id and the record's place, so the history of a URL that holds a third
+    of all captures is divided as well.
     """
-    order = F.concat_ws("\x01", F.coalesce("url_key", F.lit("")), F.coalesce("captured_at", F.lit("")), F.format_string("%020d", F.coalesce("page_id", F.lit(0))))
-    keyed = captures.withColumn("sort_key", order)
-    n = captures.count()
-    share = min(1.0, SAMPLES_PER_CUT / CAPTURES_PER_CUT)
-    sample = sorted(row[0] for row in keyed.select("sort_key").sample(share, seed=1).collect()) if n > CAPTURES_PER_CUT else []
-    cuts = sample[SAMPLES_PER_CUT::SAMPLES_PER_CUT]
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part = pa.array([bisect_left(cuts, key) for key in batch.column("sort_key").to_pylist()], pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns, part], [*batch.schema.names, "part"])
+    order = ["url_key", "captured_at", "page_id", "archive", "record_start"]
+    ranges = captures.count() // CAPTURES_PER_RANGE + 1
+    pieces = captures.repartitionByRange(ranges, *order).sortWithinPartitions("archive", *order)
+    at = [CAPTURE_COLUMNS.index(name) for name in order]
 
-    names = [part.split()[0] for part in CAPTURE.split(", ")]
-    parted = keyed.mapInArrow(cut, f"{CAPTURE}, run string, sort_key string, part int")
-    runs = parted.groupBy("part", "run").agg(F.sort_array(F.collect_list(F.struct("sort_key", *names))).alias("captures"))
-
-    def merge(table: pa.Table) -> pa.Table:
-        merged = merge_runs([[(x["sort_key"], r, k, x) for k, x in enumerate(run)] for r, run in enumerate(table.column("captures").to_pylist())])
-        rows = [{**x, "part": table.column("part")[0].as_py(), "place": place} for place, (*_, x) in enumerate(merged)]
-        schema = pa.schema([(f.name, f.type) for f in table.schema.field("captures").type.value_type if f.name != "sort_key"])
-        return pa.Table.from_pylist(rows, schema.append(pa.field("part", pa.int32())).append(pa.field("place", pa.int64())))
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs: dict[str, list[tuple]] = {}
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                runs.setdefault(row[-1], []).append((tuple((row[k] is not None, row[k]) for k in at), row))
+        rows = [row for _, row in merge_runs(list(runs.values()))]
+        if rows:
+            columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), CAPTURE_TYPES)]
+            part = pa.array([TaskContext.get().partitionId()] * len(rows), pa.int32())
+            yield pa.RecordBatch.from_arrays([*columns, part, pa.array(range(len(rows)), pa.int64())], [*CAPTURE_COLUMNS, "part", "place"])
 
-    return runs.groupBy("part").applyInArrow(merge, f"{CAPTURE}, part int, place long")
+    return pieces.select(CAPTURE_COLUMNS).mapInArrow(merge, f"{CAPTURE}, part int, place long")
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,5 +191,6 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder, "page_id", "url", "html")
     captures = materialize(read_archives(spark, folder), "captures")
     return capture_histories(captures).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "part", "place"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at",
+        "archive", "record_start", "part", "place",
     )

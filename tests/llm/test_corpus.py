@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shiftcost.llm import (
@@ -328,11 +329,31 @@ def test_archives_return_every_page(spark, tmp_path):
         1: ("response", None), 2: ("revisit", 1), 3: ("response", None), 4: ("response", None), 5: ("response", None)
     }
     assert all(found[i]["payload_digest"] == hashlib.sha256((html or "").encode()).hexdigest() for i, _, html in rows)
+    for i, _, html in rows:
+        kept = found[found[i]["refers_to"] or i]
+        assert warc.fetch(spark, str(tmp_path / "a"), kept["archive"], kept["record_start"]) == (html or "").encode()
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", found[i]["captured_at"])
     runs = [sorted((random.Random(k).randrange(99), k, j) for j in range(k)) for k in range(7)]
     assert list(warc.merge_runs(runs)) == sorted(item for run in runs for item in run)
     assert list(warc.merge_runs([])) == []
 
 
+def test_histories_are_in_global_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "CAPTURES_PER_RANGE", 150)
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 900)
+    rng = random.Random(4)
+    urls = ["http://hot.example/", None, "http://a.example/é", "http://www.b.example/z?q=1"]
+    rows = [(k % 900, rng.choice([urls[0], *urls]), f"page {k % 900}", f"2024-01-0{rng.randint(1, 9)} 10:00:00") for k in range(1_000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, at string").withColumn("at", F.to_timestamp("at"))
+    warc.write_archives(pages, str(tmp_path / "b"), "page_id", "url", "html", "at")
+    found = warc.capture_histories(warc.read_archives(spark, str(tmp_path / "b"))).orderBy("part", "place").collect()
+    keys = [(r["url_key"] or "", r["captured_at"], r["page_id"]) for r in found]
+    assert len({r["part"] for r in found}) > 3 and len({r["archive"] for r in found}) > 3
+    assert keys == sorted((warc.url_key(url.replace(" ", "%20")) if url else "", f"{at[:10]}T{at[11:]}Z", i) for i, url, _, at in rows)
+    none = warc.capture_histories(warc.read_archives(spark, str(tmp_path / "b")).where("page_id < 0"))
+    assert none.count() == 0
+
+
 def test_token_shards_return_the_tokenizer_ids(docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start = Tokenizer.from_file(file), 0

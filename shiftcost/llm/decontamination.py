@@ -2,10 +2,11 @@
 
 The index is partitioned by document: each shard holds its documents' words as
 sorted lists of places, one list per word.  A search takes every window of
-consecutive benchmark words, starts from the word with the shortest list of the
+consecutive benchmark words, starts from the words with the shortest lists of the
 shard, shifts the lists by the words' offsets in the window and intersects them.
-Lists that meet exactly are phrase matches; lists that meet within ``SLACK``
-places are proximity matches (a word was added, dropped or moved).
+Lists that meet in one place are phrase matches.  Lists that meet within ``SLACK``
+places are proximity matches: words were added, dropped or moved.  One word of a
+whole window may also be replaced or lost; shorter items need all of theirs.
 
 Words are runs of ASCII letters, digits and any non-ASCII characters, with A-Z
 in lower case.
@@ -67,7 +68,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         part = TaskContext.get().partitionId()
         for number, batch in enumerate(slices(batches, "text")):
             hashes, first_words = word_hashes(*flat_bytes(batch.column("text")))
-            places = np.argsort(hashes, kind="stable").astype(np.uint32)
+            places = np.argsort(hashes, kind="stable").astype(np.int32)
             terms, first_places = np.unique(hashes[places], return_index=True)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -91,23 +92,43 @@ def item_windows(items: list[tuple[object, str | None]]) -> dict[tuple[int, ...]
     return windows
 
 
-def intersect(lists: list[np.ndarray], slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts at which all the offset-adjusted lists meet within ``slack`` places, and whether they meet exactly."""
-    order = sorted(range(len(lists)), key=lambda k: len(lists[k]))
-    starts = lists[order[0]].astype(np.int64) - order[0]
-    exact = np.ones(len(starts), bool)
-    for k in order[1:]:
+def intersect(lists: list[np.ndarray], first_words: np.ndarray, slack: int = SLACK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words with these lists of places stand together: start, document, and whether it is the exact phrase.
+
+    A place matches if the offset-adjusted places of all words but one in every
+    ``WINDOW`` lie within ``slack`` of each other, in one document.  At least one
+    of the rarest words is then there, so the search starts from those alone.
+    """
+    order = sorted((k for k in range(len(lists)) if len(lists[k])), key=lambda k: len(lists[k]))
+    missing = len(lists) // WINDOW - (len(lists) - len(order))
+    rarest = order[: missing + 1] if missing >= 0 else []
+    places = np.concatenate([np.zeros(0, np.int32), *(lists[k] for k in rarest)])
+    starts = np.concatenate([np.zeros(0, np.int32), *(lists[k] - np.int32(k) for k in rarest)])
+    exact, missed = np.full(len(starts), len(order) == len(lists)), np.zeros(len(starts), np.int32)
+    for k in order:
         if not len(starts):
             break
-        own, wanted = lists[k], starts + k
+        own, wanted = lists[k], starts + np.int32(k)
         after = np.searchsorted(own, wanted)
-        gap = np.minimum(
-            np.abs(own[np.minimum(after, len(own) - 1)].astype(np.int64) - wanted),
-            np.abs(own[np.maximum(after - 1, 0)].astype(np.int64) - wanted),
-        )
-        near = gap <= slack
-        starts, exact = starts[near], (exact & (gap == 0))[near]
-    return starts, exact
+        gap = np.minimum(np.abs(own[np.minimum(after, len(own) - 1)] - wanted), np.abs(own[np.maximum(after - 1, 0)] - wanted))
+        missed = missed + (gap > slack)
+        near = missed <= missing
+        places, starts, exact, missed = places[near], starts[near], (exact & (gap == 0))[near], missed[near]
+    docs = np.searchsorted(first_words, places, "right") - 1
+    if not len(starts):
+        return starts, docs, exact
+    first, end = first_words[docs], first_words[docs + 1]
+    exact &= (starts >= first) & (starts + len(lists) <= end)
+    together = exact.copy()
+    for shift in range(slack + 1):
+        found = np.zeros(len(starts), np.int32)
+        for k in order:
+            low = starts + np.int32(k - shift)
+            at = np.searchsorted(lists[k], np.maximum(low, first).astype(np.int32))
+            place = lists[k][np.minimum(at, len(lists[k]) - 1)]
+            found += (at < len(lists[k])) & (place <= low + slack) & (place < end)
+        together |= found >= len(order) - missing
+    return starts[together], docs[together], exact[together]
 
 
 def _search(index: DataFrame, items: list[tuple[object, str | None]]) -> DataFrame:
@@ -120,19 +141,16 @@ def _search(index: DataFrame, items: list[tuple[object, str | None]]) -> DataFra
         for batch in batches:
             for row in batch.to_pylist():
                 first_words, terms = np.frombuffer(row["first_words"], np.int64), np.frombuffer(row["terms"], np.uint64)
-                first_places, places = np.frombuffer(row["first_places"], np.int64), np.frombuffer(row["places"], np.uint32)
+                first_places, places = np.frombuffer(row["first_places"], np.int64), np.frombuffer(row["places"], np.int32)
                 n = len(row["doc_ids"])
                 hits, exact_items, near_items = ([set() for _ in range(n)] for _ in range(3))
                 for length, same in by_length.items():
                     wanted = np.array(same, np.uint64)
                     at = np.minimum(np.searchsorted(terms, wanted), max(0, len(terms) - 1))
-                    there = (terms[at] == wanted).all(axis=1) if len(terms) else np.zeros(len(same), bool)
-                    for k in np.flatnonzero(there):
-                        starts, exact = intersect([places[first_places[t] : first_places[t + 1]] for t in at[k]], SLACK)
-                        docs = np.searchsorted(first_words, starts, "right") - 1
-                        for start, doc, full in zip(starts.tolist(), docs.tolist(), exact.tolist()):
-                            if start < 0 or start + length > first_words[doc + 1]:
-                                continue
+                    there = terms[at] == wanted if len(terms) else np.zeros(wanted.shape, bool)
+                    for k in np.flatnonzero(there.sum(axis=1) >= length - length // WINDOW):
+                        lists = [places[first_places[t] : first_places[t + 1]] if known else places[:0] for t, known in zip(at[k], there[k])]
+                        for start, doc, full in zip(*(x.tolist() for x in intersect(lists, first_words))):
                             near_items[doc] |= windows[same[k]]
                             if full:
                                 exact_items[doc] |= windows[same[k]]

@@ -203,8 +203,36 @@ def test_decontamination_matches_exact_and_close_phrases(spark, docs, texts, emp
     assert {row["doc_id"] for row in kept.collect()} == set(texts) - {3, 4, 5, 9}
     assert decontamination.find_passages(index, benchmark.limit(0)).where("n_hit > 0").isEmpty()
     assert decontamination.find_passages(decontamination.build_index(empty), benchmark).count() == 0
-    starts, exact = decontamination.intersect([np.array([3, 9]), np.array([5, 10])], 1)
-    assert starts.tolist() == [3, 9] and exact.tolist() == [False, True]
+    assert found[3]["near_items"] == ["a", "b"]
+
+
+def test_overlap_equals_a_search_of_every_place(spark):
+    rng = random.Random(8)
+    vocabulary = [f"w{k}" for k in range(12)] + ["é", "7"]
+    passage = [rng.choice(vocabulary) for _ in range(14)]
+    lost, swapped, grown = [*passage[:6], *passage[7:]], [*passage[:6], "new", *passage[7:]], [*passage[:6], "new", *passage[6:]]
+    docs = {k: [rng.choice(vocabulary) for _ in range(rng.randint(0, 300))] for k in range(60)}
+    docs |= {100: ["x", *lost, "x"], 101: ["x", *swapped], 102: grown, 103: passage[:7], 104: passage[7:], 105: passage, 106: ["w1"] * 40}
+    items = {"p": passage, "q": ["w1"] * 10, "r": ["w1", "w2", "w3"], "s": [], "t": docs[5][:30]}
+    rows = spark.createDataFrame([(k, " ".join(text)) for k, text in docs.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, ", ".join(text).upper().replace("É", "é")) for k, text in items.items()], "item_id string, text string")
+    found = {r["doc_id"]: r for r in decontamination.find_passages(decontamination.build_index(rows.coalesce(2)), benchmark).collect()}
+    for k, text in docs.items():
+        hit, exact, near = set(), set(), set()
+        for item, wanted in items.items():
+            for at in range(max(1, len(wanted) - 9) if wanted else 0):
+                window = wanted[at : at + 10]
+                for start in range(-2, len(text)):
+                    if start >= 0 and text[start : start + len(window)] == window:
+                        hit |= set(range(start, start + len(window)))
+                        exact.add(item)
+                    close = sum(word in text[max(0, start + j) : max(0, start + j + 3)] for j, word in enumerate(window))
+                    if close >= len(window) - len(window) // 10:
+                        near.add(item)
+        assert (found[k]["n_words"], found[k]["n_hit"], found[k]["items"]) == (len(text), len(hit), sorted(exact))
+        assert found[k]["near_items"] == sorted(near), k
+    assert all("p" in found[k]["near_items"] for k in (100, 101, 102, 105))
+    assert not {"p"} & {*found[103]["near_items"], *found[104]["near_items"]}
 
 
 def test_quality_rules_reject_each_kind_of_junk(spark, empty):

@@ -36,6 +36,7 @@ from shiftcost.sources.store import materialize
 WINDOW = 10
 SLACK = 2
 ITEMS_AT_ONCE = 50_000
+PLACES_AT_ONCE = 1 << 19
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -92,43 +93,59 @@ def item_windows(items: list[tuple[object, str | None]]) -> dict[tuple[int, ...]
     return windows
 
 
-def intersect(lists: list[np.ndarray], first_words: np.ndarray, slack: int = SLACK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where the words with these lists of places stand together: start, document, and whether it is the exact phrase.
+def intersect(wanted: np.ndarray, terms: np.ndarray, first_places: np.ndarray, places: np.ndarray, first_words: np.ndarray) -> Iterator[tuple[int, int, int, bool]]:
+    """Where the windows (rows of word hashes) stand in a shard: window, start, document, and whether it is the exact phrase.
 
     A place matches if the offset-adjusted places of all words but one in every
-    ``WINDOW`` lie within ``slack`` of each other, in one document.  At least one
-    of the rarest words is then there, so the search starts from those alone.
+    ``WINDOW`` lie within ``SLACK`` of each other, in one document.  At least one
+    of a window's rarest words is then there, so the search starts from those
+    alone.  Many windows are searched at once: with the number of its word in
+    front, every place of the shard stands in one sorted array.
     """
-    order = sorted((k for k in range(len(lists)) if len(lists[k])), key=lambda k: len(lists[k]))
-    missing = len(lists) // WINDOW - (len(lists) - len(order))
-    rarest = order[: missing + 1] if missing >= 0 else []
-    places = np.concatenate([np.zeros(0, np.int32), *(lists[k] for k in rarest)])
-    starts = np.concatenate([np.zeros(0, np.int32), *(lists[k] - np.int32(k) for k in rarest)])
-    exact, missed = np.full(len(starts), len(order) == len(lists)), np.zeros(len(starts), np.int32)
-    for k in order:
-        if not len(starts):
-            break
-        own, wanted = lists[k], starts + np.int32(k)
-        after = np.searchsorted(own, wanted)
-        gap = np.minimum(np.abs(own[np.minimum(after, len(own) - 1)] - wanted), np.abs(own[np.maximum(after - 1, 0)] - wanted))
-        missed = missed + (gap > slack)
-        near = missed <= missing
-        places, starts, exact, missed = places[near], starts[near], (exact & (gap == 0))[near], missed[near]
-    docs = np.searchsorted(first_words, places, "right") - 1
-    if not len(starts):
-        return starts, docs, exact
-    first, end = first_words[docs], first_words[docs + 1]
-    exact &= (starts >= first) & (starts + len(lists) <= end)
-    together = exact.copy()
-    for shift in range(slack + 1):
-        found = np.zeros(len(starts), np.int32)
-        for k in order:
-            low = starts + np.int32(k - shift)
-            at = np.searchsorted(lists[k], np.maximum(low, first).astype(np.int32))
-            place = lists[k][np.minimum(at, len(lists[k]) - 1)]
-            found += (at < len(lists[k])) & (place <= low + slack) & (place < end)
-        together |= found >= len(order) - missing
-    return starts[together], docs[together], exact[together]
+    if not len(terms) or not len(wanted):
+        return
+    length = wanted.shape[1]
+    at = np.minimum(np.searchsorted(terms, wanted), len(terms) - 1)
+    known = terms[at] == wanted
+    spare = length // WINDOW - (~known).sum(axis=1)
+    windows = np.flatnonzero(spare >= 0)
+    sizes = np.where(known, np.diff(first_places)[at], len(places) + 1)
+    order = np.argsort(sizes, axis=1, kind="stable")  # rarest first, unknown words last
+    listed = (np.repeat(np.arange(len(terms)), np.diff(first_places)) << 32) + places
+
+    rarest = [(w, k) for w in windows.tolist() for k in order[w, : spare[w] + 1].tolist() if known[w, k]]
+    seeds = np.array(rarest, np.int64).reshape(-1, 2)
+    ends = np.cumsum(sizes[seeds[:, 0], seeds[:, 1]])
+    blocks = np.split(seeds, np.flatnonzero(np.diff(ends // PLACES_AT_ONCE)) + 1)
+    for block in blocks:
+        count = sizes[block[:, 0], block[:, 1]]
+        shift = first_places[at[block[:, 0], block[:, 1]]] - (np.cumsum(count) - count)
+        found = places[np.repeat(shift, count) + np.arange(count.sum())].astype(np.int64)
+        window, start = np.repeat(block[:, 0], count), found - np.repeat(block[:, 1], count)
+        exact, missed = known.all(axis=1)[window], np.zeros(len(window), np.int64)
+        for rank in range(length):
+            k = order[window, rank]
+            key = (at[window, k] << 32) + start + k
+            after = np.searchsorted(listed, key)
+            gap = np.minimum(np.abs(listed[np.minimum(after, len(listed) - 1)] - key), np.abs(listed[np.maximum(after - 1, 0)] - key))
+            there = known[window, k]
+            missed += there & (gap > SLACK)
+            near = missed <= spare[window]
+            exact &= gap == 0
+            found, window, start, exact, missed = (x[near] for x in (found, window, start, exact, missed))
+        doc = np.searchsorted(first_words, found, "right") - 1
+        first, end = first_words[doc], first_words[doc + 1]
+        exact &= (start >= first) & (start + length <= end)
+        close = exact.copy()
+        for back in range(SLACK + 1):
+            together = np.zeros(len(window), np.int64)
+            for k in range(length):
+                word, low = at[window, k] << 32, start + k - back
+                after = np.searchsorted(listed, word + np.maximum(low, first))
+                place = listed[np.minimum(after, len(listed) - 1)] - word
+                together += known[window, k] & (after < len(listed)) & (place <= low + SLACK) & (place < end)
+            close |= together >= length - length // WINDOW
+        yield from zip(*(x[close].tolist() for x in (window, start, doc, exact)))
 
 
 def _search(index: DataFrame, items: list[tuple[object, str | None]]) -> DataFrame:
@@ -145,16 +162,11 @@ def _search(index: DataFrame, items: list[tuple[object, str | None]]) -> DataFra
                 n = len(row["doc_ids"])
                 hits, exact_items, near_items = ([set() for _ in range(n)] for _ in range(3))
                 for length, same in by_length.items():
-                    wanted = np.array(same, np.uint64)
-                    at = np.minimum(np.searchsorted(terms, wanted), max(0, len(terms) - 1))
-                    there = terms[at] == wanted if len(terms) else np.zeros(wanted.shape, bool)
-                    for k in np.flatnonzero(there.sum(axis=1) >= length - length // WINDOW):
-                        lists = [places[first_places[t] : first_places[t + 1]] if known else places[:0] for t, known in zip(at[k], there[k])]
-                        for start, doc, full in zip(*(x.tolist() for x in intersect(lists, first_words))):
-                            near_items[doc] |= windows[same[k]]
-                            if full:
-                                exact_items[doc] |= windows[same[k]]
-                                hits[doc].update(range(start, start + length))
+                    for k, start, doc, full in intersect(np.array(same, np.uint64), terms, first_places, places, first_words):
+                        near_items[doc] |= windows[same[k]]
+                        if full:
+                            exact_items[doc] |= windows[same[k]]
+                            hits[doc].update(range(start, start + length))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([row["shard"]] * n),

@@ -30,13 +30,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcost.llm.texts import flat_bytes, numbered, powers, slices
+from shiftcost.llm.texts import flat_bytes, in_small_batches, numbered, powers, slices
 from shiftcost.sources.store import materialize
 
 WINDOW = 10
 SLACK = 2
 ITEMS_AT_ONCE = 50_000
-PLACES_AT_ONCE = 1 << 19
+PLACES_AT_ONCE = 1 << 17
+SHARD_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -63,11 +64,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per shard of about 4 MB of text, with the lists of places of all its words."""
+    """One row per shard of about ``SHARD_BYTES`` of text, with the lists of places of all its words."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for number, batch in enumerate(slices(batches, "text")):
+        for number, batch in enumerate(slices(batches, "text", SHARD_BYTES)):
             hashes, first_words = word_hashes(*flat_bytes(batch.column("text")))
             places = np.argsort(hashes, kind="stable").astype(np.int32)
             terms, first_places = np.unique(hashes[places], return_index=True)
@@ -80,7 +81,8 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                 ["shard", "doc_ids", "first_words", "terms", "first_places", "places"],
             )
 
-    return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, INDEX)
+    rows = in_small_batches(docs).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return rows.mapInArrow(run, INDEX)
 
 
 def item_windows(items: list[tuple[object, str | None]]) -> dict[tuple[int, ...], set[str]]:

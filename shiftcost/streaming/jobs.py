@@ -105,21 +105,26 @@ def shift_hours_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_
 def drop_repeats_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = 1) -> DataFrame:
     """Drop records identical in every column to one seen before, at any distance.
 
-    The deduplication state keeps one key per distinct record in the state
-    store (RocksDB when configured), checkpointed with the query.
+    Identical records were received at the same moment.  So a batch is compared
+    only with stored records from its own span of ``received_at``, which leaves
+    out most of the history when records come in order, and no state is kept
+    besides the stored records themselves.
     """
     sink = os.path.join(out_dir, "distinct_records")
-    deduped = timesheet_stream(spark, landing_dir, max_files).dropDuplicates(validation.RAW_COLUMNS)
-    query = (
-        deduped.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", _checkpoint(out_dir, "drop_repeats"))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(schemas.TIMESHEETS_RAW).parquet(sink)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        span = batch.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
+        same_time = F.col("received_at").isNull()
+        if span["first"] is not None:
+            same_time = same_time | F.col("received_at").between(F.lit(span["first"]), F.lit(span["last"]))
+        stored = sinks.read_batches(spark, sink, schemas.TIMESHEETS_RAW).where((F.col(sinks.BATCH_KEY) < batch_id) & same_time)
+        rows = stored.select(*validation.RAW_COLUMNS, F.lit(True).alias("stored"))
+        rows = rows.unionByName(batch.select(*validation.RAW_COLUMNS, F.lit(False).alias("stored")))
+        distinct = rows.groupBy(*validation.RAW_COLUMNS).agg(F.max("stored").alias("stored"))
+        sinks.write_batch(distinct.where("NOT stored").drop("stored"), sink, batch_id)
+
+    run_foreach(timesheet_stream(spark, landing_dir, max_files), handle, out_dir, "drop_repeats")
+    return sinks.read_batches(spark, sink, schemas.TIMESHEETS_RAW).drop(sinks.BATCH_KEY)
 
 
 STREAM_DROP_REPEATS_SQL = "SELECT DISTINCT * FROM timesheets"

@@ -91,3 +91,15 @@ def test_late_rows_are_kept_as_they_came_and_shift_hours_match(spark, sf0001, fo
     assert _sorted(got.collect()) == _sorted(late.select(got.columns).collect()) and got.count() > 0
     hours = jobs.shift_hours_stream(spark, _src(landing), out)
     assert _sorted(hours.collect()) == _sorted(validation.shift_duration(ts).select(hours.columns).collect())
+
+
+def test_repeats_are_dropped_at_any_distance_without_keeping_state(spark, sf0001, folders):
+    landing, out = folders
+    _land(spark, sf0001, landing, 0, 3)
+    jobs.drop_repeats_stream(spark, _src(landing), out)
+    _land(spark, sf0001, landing, 3, SLICES)
+    ts = read_timesheets(spark, sf0001)
+    ts.where("timesheet_id % 3 = 0").coalesce(1).write.parquet(os.path.join(landing, "slice-again"))  # delivered a second time
+    got = jobs.drop_repeats_stream(spark, _src(landing), out)
+    assert _sorted(got.collect()) == _sorted(ts.distinct().select(got.columns).collect())
+    assert not store.path_exists(spark, os.path.join(out, "_checkpoints", "drop_repeats", "state"))

@@ -264,14 +264,13 @@ def replay(spark: SparkSession, ts: DataFrame, emp: DataFrame, daily: DailyStore
 
     s, e = check_range(first_run, last_run)
     done = daily.completed_runs(spark)
-    ran = []
-    r = s
-    while r <= e:
-        if r not in done:
-            run_day(spark, ts, emp, daily, r)
-            ran.append(r)
-        r += dt.timedelta(days=1)
-    return ran
+    todo = [day for day in (s + dt.timedelta(days=k) for k in range((e - s).days + 1)) if day not in done]
+    if len(todo) > 1:  # each run reads one day of punches; reading the whole table for every run is avoided
+        one = dt.timedelta(days=1)
+        ts = store.materialize(ts.where(F.col("date").between(lit_date(todo[0] - one), lit_date(todo[-1] - one))), "replayed_punches")
+    for r in todo:
+        run_day(spark, ts, emp, daily, r)
+    return todo
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date=None, store_dir: str | None = None) -> DataFrame:

@@ -113,3 +113,13 @@ def test_csv_reader_round_trip(spark, inputs):
     emp.write.option("header", True).csv(path)
     back = spark.read.schema(schemas.EMPLOYEES_RAW).option("header", True).option("enforceSchema", False).csv(path)
     assert sorted(back.collect(), key=repr) == sorted(emp.collect(), key=repr)
+
+
+def test_a_replay_hands_its_runs_only_the_punches_of_their_days(spark, inputs, store_dir, monkeypatch):
+    ts, emp = inputs
+    start = dt.date(2023, 9, 10)
+    seen = []
+    monkeypatch.setattr(daily, "run_day", lambda spark, ts, *rest: seen.append(ts))
+    assert len(daily.replay(spark, ts, emp, daily.DailyStore(store_dir), start, start + dt.timedelta(days=2))) == 3
+    first, last = seen[-1].agg(F.min("date"), F.max("date")).first()
+    assert (first, last) == (start - dt.timedelta(days=1), start + dt.timedelta(days=1))

@@ -24,6 +24,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from shiftcost.sources.store import materialize
 END_ID = 2
 SHARD_IDS = 1 << 20
 RULE_BYTES = 16
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 500_000
 WORDS_AT_ONCE = 500
 CELLS = 1 << 18  # as many as 18 bits number
 
@@ -65,28 +66,51 @@ _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 
 
 class Encoder:
-    """A byte-level tokenizer that encodes each distinct word once while it remembers it."""
+    """A byte-level tokenizer that encodes each distinct word once while it remembers it.
+
+    Known words are one Arrow column, and their ids one array, so that many words
+    take little memory and are looked up together.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, np.ndarray] = {}
         tokens = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
         self.n_bytes = np.array([len(token) for token in tokens])  # one character stands for one byte
-
-    def learn(self, words: list[str]) -> None:
-        """Encodes words; those that begin with a space are cut off whatever is before them, so many go in one text."""
-        cut = [word for word in words if word[:1] == " " and not word[1:2].isspace() and len(word) > 1]
-        alone = [[word] for word in set(words).difference(cut)]
-        groups = [cut[k : k + WORDS_AT_ONCE] for k in range(0, len(cut), WORDS_AT_ONCE)] + alone
-        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(encoded.ids, np.uint32)
-            ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(word.encode()) for word in group])) + 1
-            first = 0
-            for word, end in zip(group, ends.tolist()):
-                self.known[word] = ids[first:end]
-                first = end
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, words: pa.Array) -> np.ndarray:
+        """Encodes words and returns their places among the known ones.
+
+        Many go in one text where that cuts them off from each other: words that
+        begin with a space, and those from a punctuation mark to a letter.
+        """
+        data, offsets = flat_bytes(words)
+        first, last = data[offsets[:-1]], data[offsets[1:] - 1]
+        second = data[np.minimum(offsets[:-1] + 1, len(data) - 1)]
+        spaced = (first == 32) & (np.diff(offsets) > 1) & (second > 32) & ~np.isin(second, _MAY_BE_SPACE)
+        marked = np.isin(first, _MARKS) & _LETTER[last]
+        order = np.argsort(np.where(spaced, 0, np.where(marked, 1, 2)), kind="stable")
+        words = words.take(pa.array(order))
+        data, offsets = flat_bytes(words)
+        alone = spaced.sum() + marked.sum()
+        borders = np.concatenate([np.arange(0, spaced.sum(), WORDS_AT_ONCE), np.arange(spaced.sum(), alone, WORDS_AT_ONCE), np.arange(alone, len(words) + 1)])
+        borders, data = offsets[borders].tolist(), data.tobytes()
+        texts = [data[a:b].decode() for a, b in zip(borders, borders[1:])]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded])
+        ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), offsets[1:]) + 1
+        places = np.empty(len(words), np.int64)
+        places[order] = np.arange(len(words)) + len(self.words)
+        self.words = pa.concat_arrays([self.words, words])
+        self.ends = np.concatenate([self.ends, ends + len(self.ids)])
+        self.ids = np.concatenate([self.ids, ids])
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with ``END_ID`` behind it, and how many each has."""
@@ -94,16 +118,16 @@ class Encoder:
         starts = word_starts(data, offsets)
         column = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
         words = column.dictionary_encode()
-        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        self.learn([word for word in distinct if word not in self.known])
-        own = [self.known[word] for word in distinct]
-        sizes = np.array([len(x) for x in own], np.int64)
-        firsts, wanted = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        if len(self.words) > KNOWN_WORDS:
+            self.forget()
+        places = pc.index_in(words.dictionary, self.words).fill_null(-1).to_numpy().astype(np.int64)
+        if (new := places < 0).any():
+            places[new] = self.learn(words.dictionary.filter(pa.array(new)))
+        which = places[words.indices.to_numpy()]
+        firsts = self.ends[which]
+        wanted = self.ends[which + 1] - firsts
         ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(wanted)])
-        places = np.repeat(firsts - ends[:-1], wanted) + np.arange(ends[-1])
-        ids = np.concatenate([np.zeros(0, np.uint32), *own])[places]
+        ids = self.ids[np.repeat(firsts - ends[:-1], wanted) + np.arange(ends[-1])]
         borders = ends[np.searchsorted(starts, offsets)]
         return np.insert(ids, borders[1:], END_ID), np.diff(borders) + 1
 
@@ -224,7 +248,7 @@ def write_shards(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, number = encoder_of(definition), TaskContext.get().partitionId(), 0
         doc_ids, ids, sizes = [], [], []
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text"):
             own, own_sizes = encoder.encode(batch.column("text"))
             doc_ids += batch.column("doc_id").to_pylist()
             ids.append(own)

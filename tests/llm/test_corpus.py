@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -382,6 +383,16 @@ def test_histories_are_in_global_order(spark, tmp_path, monkeypatch):
     assert none.count() == 0
 
 
+def test_many_known_words_are_not_encoded_again(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_shards.Encoder(file.read())
+    texts = pa.array([" ".join(f"w{k}" for k in range(120_000)), "One.\nTwo, three\n\nfour .Five"])
+    first = [x.tolist() for x in encoder.encode(texts)]
+    assert first[0][:-1][-first[1][1] + 1 :] == encoder.tokenizer.encode(texts[1].as_py(), add_special_tokens=False).ids
+    monkeypatch.setattr(encoder, "tokenizer", None)
+    assert [x.tolist() for x in encoder.encode(texts)] == first
+
+
 def test_token_shards_return_the_tokenizer_ids(docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start = Tokenizer.from_file(file), 0

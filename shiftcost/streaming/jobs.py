@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftcost import schemas
+from shiftcost.functions.rounding import half_up_mean
 from shiftcost.operators import facts, register, reports, validation, versions
 from shiftcost.sources import store
 from shiftcost.sources.tables import read_employees
@@ -285,7 +286,7 @@ class DayCloser:
         on_time = acc.where(F.col("received_at") < closes)
         late = acc.where(F.col("received_at") >= closes)
         sinks.write_batch(on_time, self.buffer, batch_id, ["date"])
-        sinks.write_batch(late, self.late, batch_id, ["date"])
+        sinks.write_batch(late, self.late, batch_id)
         clock_row = batch.agg(
             F.max("received_at").alias("max_received"),
             F.min("date").alias("min_date"),
@@ -312,9 +313,8 @@ class DayCloser:
         return rows.where(functools.reduce(operator.or_, (F.col("date").between(*span) for span in spans))).drop(sinks.BATCH_KEY)
 
     def late_rows(self) -> DataFrame:
-        schema = T.StructType(list(self._BUFFER.fields))
-        rows = sinks.read_batches(self.spark, self.late, schema, [T.StructField("date", T.DateType())])
-        return rows.drop(sinks.BATCH_KEY)
+        schema = T.StructType([*self._BUFFER.fields, T.StructField("date", T.DateType())])
+        return sinks.read_batches(self.spark, self.late, schema).drop(sinks.BATCH_KEY)
 
     def last_closed(self, batch_id: int) -> dt.date:
         """The last day closed once this batch has arrived."""
@@ -384,9 +384,8 @@ def late_rows_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_fi
 
 
 def _mean_rows(rows: DataFrame) -> DataFrame:
-    means = facts.date_means(rows).select("date", "avg_work_duration_secs")
-    counts = rows.groupBy("date").agg(F.count(F.lit(1)).alias("on_time_rows"))
-    return counts.join(means, "date", "left").select("date", "avg_work_duration_secs", "on_time_rows")
+    totals = rows.groupBy("date").agg(F.sum("_secs").alias("_total"), F.count("_secs").alias("_complete"), F.count(F.lit(1)).alias("on_time_rows"))
+    return totals.select("date", half_up_mean("_total", "_complete").alias("avg_work_duration_secs"), "on_time_rows")
 
 
 def daily_fact_closed_stream(

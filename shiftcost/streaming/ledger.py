@@ -65,7 +65,7 @@ def closed_day_adjustments_stream(spark: SparkSession, landing_dir: str, employe
         sums = facts.employee_day_sums(rows.where(~late)).withColumn("late", F.lit(False))
         sums = sums.union(facts.employee_day_sums(rows.where(late)).withColumn("late", F.lit(True)))
         sums = sums.withColumn("year_month", F.date_format("date", "yyyy-MM"))
-        sinks.write_batch(sums.repartition("year_month"), sums_dir, batch_id, ["year_month"])
+        sinks.write_batch(sums, sums_dir, batch_id, ["year_month"])
 
         log = sinks.read_batches(spark, sums_dir, sums_schema, month)
         own = log.where(F.col(sinks.BATCH_KEY) == batch_id).groupBy("year_month", "date").agg(F.lit(1)).collect()  # bounded by the calendar
@@ -148,7 +148,7 @@ def rate_from_changes_stream(spark: SparkSession, landing_dir: str, employees_di
         new, old = changed.select("timesheet_id", "new.*"), changed.where("old IS NOT NULL").select("timesheet_id", "old.*")
         sinks.write_batch(new.select(CHANGES.names), shifts_dir, batch_id)
         signed = _signed_sums(new, 1).union(_signed_sums(old, -1)).withColumn("year_month", F.date_format("date", "yyyy-MM"))
-        sinks.write_batch(signed.repartition("year_month"), sums_dir, batch_id, ["year_month"])
+        sinks.write_batch(signed, sums_dir, batch_id, ["year_month"])
 
         log = sinks.read_batches(spark, sums_dir, schemas.EMPLOYEE_DAY_SUMS, month_field).where(F.col(sinks.BATCH_KEY) <= batch_id)
         months = [r[0] for r in log.where(F.col(sinks.BATCH_KEY) == batch_id).select("year_month").distinct().collect()]

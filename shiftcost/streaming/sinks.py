@@ -24,7 +24,13 @@ def batch_path(table_dir: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Replace this batch's slice of a batch-keyed table."""
+    """Replace this batch's slice of a batch-keyed table.
+
+    Rows of a partition are brought together first, and large partitions are
+    split.  Otherwise every task would write a small file into every partition.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

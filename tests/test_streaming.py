@@ -11,7 +11,7 @@ from shiftcost.operators import facts, validation, versions
 from shiftcost.plans import refresh
 from shiftcost.sources import store
 from shiftcost.sources.tables import read_timesheets
-from shiftcost.streaming import jobs
+from shiftcost.streaming import jobs, sinks
 
 SLICES = 4
 
@@ -103,3 +103,11 @@ def test_repeats_are_dropped_at_any_distance_without_keeping_state(spark, sf0001
     got = jobs.drop_repeats_stream(spark, _src(landing), out)
     assert _sorted(got.collect()) == _sorted(ts.distinct().select(got.columns).collect())
     assert not store.path_exists(spark, os.path.join(out, "_checkpoints", "drop_repeats", "state"))
+
+
+def test_a_batch_writes_one_file_for_each_small_partition(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "date_add(DATE '2024-01-01', CAST(id % 5 AS INT)) AS date")
+    sinks.write_batch(rows, str(tmp_path / "days"), 0, ["date"])
+    assert len(list((tmp_path / "days").rglob("*.parquet"))) == 5
+    stored = spark.read.parquet(str(tmp_path / "days" / "batch_id=0"))
+    assert stored.exceptAll(rows).isEmpty() and stored.count() == 400

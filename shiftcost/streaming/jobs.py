@@ -34,7 +34,7 @@ from shiftcost.functions.rounding import half_up_mean
 from shiftcost.operators import facts, register, reports, validation, versions
 from shiftcost.sources import store
 from shiftcost.sources.tables import read_employees
-from shiftcost.streaming import sinks
+from shiftcost.streaming import sinks, totals
 
 CLOSE_AFTER_DAYS = 2
 
@@ -458,27 +458,25 @@ def monthly_report_stream(
 
     Each batch quarantines its malformed rows, reduces the others to sums per
     employee and day, and appends these to a log partitioned by batch and month.
-    It then rebuilds the months it touched from the sums, never from single
-    punches, and replaces those months in the report.  After the whole feed the
-    report equals the full refresh.
+    It then adds them to totals per branch and day, computes the months it
+    touched from these, and replaces those months in the report.  After the whole
+    feed the report equals the full refresh.
     """
     emp = read_employees(spark, employees_dir)
     log_dir = os.path.join(out_dir, "day_sums")
     quarantine_dir = os.path.join(out_dir, "quarantine")
     report_dir = os.path.join(out_dir, "monthly_branch_rate")
-    month_field = T.StructField("year_month", T.StringType())
+    rate_totals = totals.monthly_rate_totals(spark, emp)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(validation.timesheet_rejects(batch), quarantine_dir, batch_id)
         sums = facts.employee_day_sums(batch.where(F.col("date").isNotNull()))
         sinks.write_batch(sums.withColumn("year_month", F.date_format("date", "yyyy-MM")), log_dir, batch_id, ["year_month"])
-        log = sinks.read_batches(spark, log_dir, schemas.EMPLOYEE_DAY_SUMS, [month_field])
-        own = log.where(F.col(sinks.BATCH_KEY) == batch_id)
-        months = [r[0] for r in own.select("year_month").distinct().collect()]
+        log = sinks.read_batches(spark, log_dir, schemas.EMPLOYEE_DAY_SUMS, [totals.MONTH])
+        months = {r[0] for r in log.where(F.col(sinks.BATCH_KEY) == batch_id).select("year_month").distinct().collect()}
         if not months:
             return
-        touched = log.where(F.col("year_month").isin(months) & (F.col(sinks.BATCH_KEY) <= batch_id))
-        rep = reports.monthly_branch_rate(facts.full_refresh_days(facts.merge_day_sums(touched), emp))
+        rep = totals.monthly_rate(rate_totals.add(log, batch_id, months))
         rep = store.materialize(rep, "revised_months")
         written = rep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         written.partitionBy("year_month").parquet(report_dir)

@@ -11,7 +11,7 @@ from compare import assert_same
 from shiftcost.plans import currency
 from shiftcost.sources import store
 from shiftcost.sources.tables import read_timesheets
-from shiftcost.streaming import ledger
+from shiftcost.streaming import ledger, totals
 
 
 @pytest.fixture()
@@ -51,3 +51,20 @@ def test_report_follows_corrections_and_deletions(spark, sf0001, folders, tmp_pa
     os.symlink(os.path.join(sf0001, "employees.parquet"), os.path.join(left, "employees.parquet"))
     want = currency.full_refresh_current(spark, left)
     assert sorted(got.select(want.columns).collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_a_batch_reads_earlier_sums_only_of_months_new_to_the_run(spark):
+    rows = [(0, "2024-01", 1), (0, "2024-02", 2), (1, "2024-01", 3), (2, "2024-01", 4), (2, "2024-02", 5)]
+    log = spark.createDataFrame(rows, "batch_id long, year_month string, shifts long")
+    read = []
+
+    def reduce(sums):
+        read.append(sorted(row["shifts"] for row in sums.collect()))
+        return sums.groupBy("year_month").agg(F.sum("shifts").alias("shifts"))
+
+    kept = totals.Totals(spark, "test-totals", reduce)  # a run that starts again at batch 1
+    january = kept.add(log, 1, {"2024-01"})
+    assert january.agg(F.sum("shifts")).first()[0] == 4
+    both = kept.add(log, 2, {"2024-01", "2024-02"}).groupBy("year_month").agg(F.sum("shifts").alias("shifts"))
+    assert {row["year_month"]: row["shifts"] for row in both.collect()} == {"2024-01": 8, "2024-02": 7}
+    assert read == [[1, 3], [2, 4, 5]]

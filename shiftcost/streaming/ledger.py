@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftcost import schemas
-from shiftcost.operators import facts, register, reports
+from shiftcost.operators import facts, register
 from shiftcost.plans.sql_common import FACT_DAILY
 from shiftcost.sources import store
 from shiftcost.sources.tables import read_employees
-from shiftcost.streaming import sinks
+from shiftcost.streaming import sinks, totals
 from shiftcost.streaming.jobs import CLOSE_AFTER_DAYS, latest_emission, run_foreach, timesheet_stream
 
 # ---------------------------------------------------------------------------
@@ -118,24 +118,16 @@ def _signed_sums(shifts: DataFrame, sign: int) -> DataFrame:
     return sums.select("employee_id", "date", *((sign * F.col(f.name)).cast(f.dataType).alias(f.name) for f in sums.schema.fields[2:]))
 
 
-def _left(sums: DataFrame) -> DataFrame:
-    """What remains per employee and day after all that was taken back."""
-    merged = facts.merge_day_sums(sums).where("shifts > 0")
-    worked = F.col("complete_shifts") > 0
-    return merged.withColumns({c: F.when(worked, F.col(c)) for c in ("complete_secs", "complete_hours")})
-
-
 def rate_from_changes_stream(spark: SparkSession, landing_dir: str, employees_dir: str, out_dir: str, max_files: int = 1) -> DataFrame:
     """Keeps the monthly branch rate right while shifts are inserted, corrected and deleted.
 
     A change takes back what the shift's earlier version added to its day and
     adds what the new one does.  Months with such days are computed anew from
-    the sums; report rows are written only where they changed, and branches left
-    without shifts lose theirs.
+    totals per branch and day; report rows are written only where they changed,
+    and branches left without shifts lose theirs.
     """
-    emp = read_employees(spark, employees_dir)
+    rate_totals = totals.monthly_rate_totals(spark, read_employees(spark, employees_dir))
     shifts_dir, sums_dir = os.path.join(out_dir, "shift_versions"), os.path.join(out_dir, "signed_sums")
-    month_field = [T.StructField("year_month", T.StringType())]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = sinks.read_batches(spark, shifts_dir, CHANGES).where(F.col(sinks.BATCH_KEY) < batch_id)
@@ -150,11 +142,10 @@ def rate_from_changes_stream(spark: SparkSession, landing_dir: str, employees_di
         signed = _signed_sums(new, 1).union(_signed_sums(old, -1)).withColumn("year_month", F.date_format("date", "yyyy-MM"))
         sinks.write_batch(signed, sums_dir, batch_id, ["year_month"])
 
-        log = sinks.read_batches(spark, sums_dir, schemas.EMPLOYEE_DAY_SUMS, month_field).where(F.col(sinks.BATCH_KEY) <= batch_id)
-        months = [r[0] for r in log.where(F.col(sinks.BATCH_KEY) == batch_id).select("year_month").distinct().collect()]
-        touched = log.where(F.col("year_month").isin(months)) if months else log.limit(0)
-        report = reports.monthly_branch_rate(facts.full_refresh_days(_left(touched), emp))
-        stored = read_rate_from_changes(spark, out_dir, before=batch_id).where(F.col("year_month").isin(months) if months else F.lit(False))
+        log = sinks.read_batches(spark, sums_dir, schemas.EMPLOYEE_DAY_SUMS, [totals.MONTH])
+        months = {r[0] for r in log.where(F.col(sinks.BATCH_KEY) == batch_id).select("year_month").distinct().collect()}
+        report = totals.monthly_rate(rate_totals.add(log, batch_id, months))
+        stored = read_rate_from_changes(spark, out_dir, before=batch_id).where(F.col("year_month").isin(months))
         sinks.write_batch(_revisions(report, stored), _report_dir(out_dir), batch_id)
 
     changes = spark.readStream.schema(CHANGES).option("maxFilesPerTrigger", max_files).parquet(landing_dir)

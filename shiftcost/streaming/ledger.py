@@ -39,12 +39,22 @@ _BOOKED = T.StructType(
 )
 
 
-def _branch_totals(sums: DataFrame, lines: DataFrame, name: str) -> DataFrame:
-    """Rows and hours of the daily facts per date and branch, from sums per employee and day."""
-    rows = facts.fill_days(facts.merge_day_sums(sums)).join(lines, "employee_id").where("branch_id IS NOT NULL")
-    return rows.groupBy("date", "branch_id").agg(
-        F.sum("shifts").alias(f"{name}_shifts"), F.sum("work_hours").cast("decimal(14,2)").alias(f"{name}_hours")
-    )
+def _adjustment_totals(spark: SparkSession, lines: DataFrame) -> totals.Totals:
+    """On-time and late sums per date and branch, and of everyone per date (no branch), which give the means."""
+
+    def reduce(sums: DataFrame) -> DataFrame:
+        keys = [totals.MONTH.name, "date", "late"]
+        branches = sums.join(lines, "employee_id").where("branch_id IS NOT NULL")
+        return facts.merge_day_sums(branches, *keys, "branch_id").unionByName(facts.merge_day_sums(sums, *keys), allowMissingColumns=True)
+
+    return totals.Totals(spark, "adjustment-totals", reduce)
+
+
+def _branch_hours(days: DataFrame, name: str) -> DataFrame:
+    """Rows and hours of the daily facts per date and branch."""
+    means = facts.day_means(days.where("branch_id IS NULL"))
+    filled = facts.fill_days(facts.merge_day_sums(days.where("branch_id IS NOT NULL"), "date", "branch_id"), means)
+    return filled.select("date", "branch_id", F.col("shifts").alias(f"{name}_shifts"), F.col("work_hours").cast(_HOURS).alias(f"{name}_hours"))
 
 
 def closed_day_adjustments_stream(spark: SparkSession, landing_dir: str, employees_dir: str, out_dir: str, max_files: int = 1) -> DataFrame:
@@ -55,9 +65,9 @@ def closed_day_adjustments_stream(spark: SparkSession, landing_dir: str, employe
     its day, and with it the hours of other shifts that miss a punch.
     """
     lines = store.materialize(register.all_lines(read_employees(spark, employees_dir)), "register_lines")
+    day_totals = _adjustment_totals(spark, lines)
     sums_dir, booked_dir = os.path.join(out_dir, "day_sums"), os.path.join(out_dir, "adjustments")
     sums_schema = T.StructType([*schemas.EMPLOYEE_DAY_SUMS.fields, T.StructField("late", T.BooleanType())])
-    month = [T.StructField("year_month", T.StringType())]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where("date IS NOT NULL")
@@ -67,13 +77,13 @@ def closed_day_adjustments_stream(spark: SparkSession, landing_dir: str, employe
         sums = sums.withColumn("year_month", F.date_format("date", "yyyy-MM"))
         sinks.write_batch(sums, sums_dir, batch_id, ["year_month"])
 
-        log = sinks.read_batches(spark, sums_dir, sums_schema, month)
+        log = sinks.read_batches(spark, sums_dir, sums_schema, [totals.MONTH])
         own = log.where(F.col(sinks.BATCH_KEY) == batch_id).groupBy("year_month", "date").agg(F.lit(1)).collect()  # bounded by the calendar
         months, dates = ({r[c] for r in own} for c in ("year_month", "date"))
-        touched = log.where((F.col(sinks.BATCH_KEY) <= batch_id) & F.col("year_month").isin(months) & F.col("date").isin(dates)) if own else log.limit(0)
-        days = store.materialize(touched.drop(sinks.BATCH_KEY, "year_month"), "touched_days")
+        touched = day_totals.add(log, batch_id, months).where(F.col("date").isin(dates))
+        days = store.materialize(touched, "touched_days")
         revised = F.broadcast(days.where("late").select("date").distinct())
-        closed, final = _branch_totals(days.where("NOT late"), lines, "closed"), _branch_totals(days, lines, "final")
+        closed, final = _branch_hours(days.where("NOT late"), "closed"), _branch_hours(days, "final")
         booked = final.join(revised, "date", "left_semi").join(closed, ["date", "branch_id"], "left")
         sinks.write_batch(booked.withColumn("closed_shifts", F.coalesce("closed_shifts", F.lit(0))).select(_BOOKED.names), booked_dir, batch_id)
 

@@ -245,15 +245,16 @@ class DayCloser:
     """State of a day-closing job, kept as batch-keyed tables under ``out_dir``.
 
     * ``buffer``: accepted on-time rows, partitioned by batch and date, so a
-      closing day reads only its own partitions;
+      closing day reads only its own partitions; with ``sums``, one row per day
+      and batch instead, for jobs that need no single rows;
     * ``late``: accepted rows of a date received at or after its close;
     * ``marks``: the largest ``received_at`` of each batch (the arrival clock);
     * the job's own output tables, written for the days each batch closes.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark = spark
-        self.buffer = os.path.join(out_dir, "open_days")
+    def __init__(self, spark: SparkSession, out_dir: str, sums: bool = False):
+        self.spark, self.sums = spark, sums
+        self.buffer = os.path.join(out_dir, "open_day_sums" if sums else "open_days")
         self.late = os.path.join(out_dir, "late_rows")
         self.marks = os.path.join(out_dir, "arrival_clock")
 
@@ -274,6 +275,8 @@ class DayCloser:
         ]
     )
 
+    _SUMS = T.StructType([T.StructField(c, T.LongType()) for c in ("total_secs", "complete_rows", "on_time_rows")])
+
     def record(self, batch: DataFrame, batch_id: int) -> list[Span]:
         """Store the batch; return the days to emit, as spans in ascending order.
 
@@ -285,6 +288,10 @@ class DayCloser:
         closes = F.date_add("date", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
         on_time = acc.where(F.col("received_at") < closes)
         late = acc.where(F.col("received_at") >= closes)
+        if self.sums:
+            on_time = on_time.groupBy("date").agg(
+                F.sum("_secs").alias("total_secs"), F.count("_secs").alias("complete_rows"), F.count(F.lit(1)).alias("on_time_rows")
+            )
         sinks.write_batch(on_time, self.buffer, batch_id, ["date"])
         sinks.write_batch(late, self.late, batch_id)
         clock_row = batch.agg(
@@ -303,14 +310,18 @@ class DayCloser:
         if row["before"] is None:
             return merged([(self.first_day() or last_closed, last_closed)])
         first_open = row["before"].date() - dt.timedelta(days=CLOSE_AFTER_DAYS - 1)
-        again = on_time.where(F.col("date") < F.lit(str(first_open)).cast("date")).select("date").distinct()
+        own = self._buffered().where(F.col(sinks.BATCH_KEY) == batch_id)
+        again = own.where(F.col("date") < F.lit(str(first_open)).cast("date")).select("date").distinct()
         spans = [(day, day) for (day,) in again.collect()]  # one row per calendar day
         return merged([*spans, (first_open, last_closed)])
 
+    def _buffered(self) -> DataFrame:
+        schema = self._SUMS if self.sums else self._BUFFER
+        return sinks.read_batches(self.spark, self.buffer, schema, [T.StructField("date", T.DateType())])
+
     def on_time_rows(self, spans: list[Span]) -> DataFrame:
-        schema = T.StructType(list(self._BUFFER.fields))
-        rows = sinks.read_batches(self.spark, self.buffer, schema, [T.StructField("date", T.DateType())])
-        return rows.where(functools.reduce(operator.or_, (F.col("date").between(*span) for span in spans))).drop(sinks.BATCH_KEY)
+        """What the buffer holds of these days: rows, or sums of them."""
+        return self._buffered().where(functools.reduce(operator.or_, (F.col("date").between(*span) for span in spans))).drop(sinks.BATCH_KEY)
 
     def late_rows(self) -> DataFrame:
         schema = T.StructType([*self._BUFFER.fields, T.StructField("date", T.DateType())])
@@ -339,7 +350,7 @@ def daily_mean_closed_stream(spark: SparkSession, landing_dir: str, out_dir: str
     Late rows go to the side output and are only counted.  Columns: date,
     avg_work_duration_secs, on_time_rows, late_rows.
     """
-    closer = DayCloser(spark, out_dir)
+    closer = DayCloser(spark, out_dir, sums=True)
     closed_dir = os.path.join(out_dir, "closed_day_means")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -383,9 +394,9 @@ def late_rows_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_fi
     return sinks.read_batches(spark, late_dir, schemas.TIMESHEETS_RAW).drop(sinks.BATCH_KEY)
 
 
-def _mean_rows(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy("date").agg(F.sum("_secs").alias("_total"), F.count("_secs").alias("_complete"), F.count(F.lit(1)).alias("on_time_rows"))
-    return totals.select("date", half_up_mean("_total", "_complete").alias("avg_work_duration_secs"), "on_time_rows")
+def _mean_rows(sums: DataFrame) -> DataFrame:
+    days = sums.groupBy("date").agg(*(F.sum(c).alias(c) for c in ("total_secs", "complete_rows", "on_time_rows")))
+    return days.select("date", half_up_mean("total_secs", "complete_rows").alias("avg_work_duration_secs"), "on_time_rows")
 
 
 def daily_fact_closed_stream(

@@ -66,3 +66,11 @@ def test_spans_of_days_are_merged():
         (day[5], day[7]),
     ]
     assert jobs.month_end(day[0]) == dt.date(2024, 2, 29) and jobs.month_end(dt.date(2023, 12, 31)) == dt.date(2023, 12, 31)
+
+
+def test_means_of_closed_days_keep_one_row_per_day_and_batch(spark, tmp_path):
+    rows = [punch(1, 1, 2), punch(2, 1, 2, "11:00:00"), punch(3, 1, 2, None), punch(4, 5, 6)]
+    spark.createDataFrame(rows, schemas.TIMESHEETS_RAW).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    means = jobs.daily_mean_closed_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    assert [(row["avg_work_duration_secs"], row["on_time_rows"]) for row in means.collect()] == [(5 * 3600, 3)]
+    assert spark.read.parquet(str(tmp_path / "out" / "open_day_sums")).count() == 2
